@@ -115,3 +115,23 @@ def latest_per_key(
 def distinct_rows(df: DataFrame, *columns: str) -> DataFrame:
     """Distinct rows of a projection."""
     return (df.select(*columns) if columns else df).distinct()
+
+
+def repeat_rows(df: DataFrame, count: str, chunk: int = 100_000) -> DataFrame:
+    """Emit each row ``count`` times (rows with a count of 0 or less disappear).
+
+    Large counts are cut into chunks of at most ``chunk`` copies, and the chunks
+    are spread over the cluster before they are expanded, so a row that stands
+    for millions of identical rows never expands inside a single task or a
+    single array.
+    """
+    n = F.col(count).cast("long")
+    pieces = df.where(n > 0).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long")))
+    )
+    size = F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk)
+    spread = pieces.repartition(*[F.col(c) for c in df.columns if c != count], F.col("_chunk"))
+    return spread.select(
+        *[c for c in df.columns if c != count],
+        F.explode(F.array_repeat(F.lit(0), size.cast("int"))).alias("_copy"),
+    ).drop("_copy")

@@ -18,6 +18,7 @@ from tidemark.functions.rules import guarded_ratio
 from tidemark.operators.asof import AsofSource, asof_join, asof_join_many
 from tidemark.operators.cleaning import filter_equals
 from tidemark.operators.stores import attach_labels
+from tidemark.plans import sqltext
 from tidemark.plans.labels import create_loan_labels
 from tidemark.plans.silver import (
     _write,
@@ -195,3 +196,37 @@ def ml_ready_dataset(spark: SparkSession, folder: str, out: str | None = None) -
     labels = _write(spark, create_loan_labels(loans), "gold", "label_store", root)
     features = _write(spark, feature_store_frame(spark, folder), "gold", "feature_store", root)
     return _write(spark, ml_ready_of(features, labels), "gold", "ml_ready_dataset", root)
+
+
+# Reference SQL (DuckDB) of the point-in-time features; the as-of step uses DuckDB's ASOF JOIN.
+_ALL = f"{sqltext.SILVER_ALL_CTE}, {sqltext.APPLICATIONS_CTE}"
+_FE = ", ".join(f"c.fe_{i}" for i in range(1, 21))
+_FIN = ", ".join(f"f.{c}" for c in sqltext.FIN_FEATURES)
+_DATED_APPS = "(SELECT * FROM applications WHERE application_date IS NOT NULL AND Customer_ID IS NOT NULL) a"
+LOAN_APPLICATIONS_SQL = f"WITH {sqltext.SILVER_LOANS_CTE}, {sqltext.APPLICATIONS_CTE} SELECT * FROM applications"
+CLICKSTREAM_FEATURES_SQL = (
+    f"WITH {_ALL}, {sqltext.one_per_date_sql('silver_clickstream', sqltext.CLICK_SILVER, 'click_one')} "
+    f"SELECT a.Customer_ID, a.application_date, {_FE} FROM {_DATED_APPS} ASOF JOIN click_one c "
+    "ON a.Customer_ID = c.Customer_ID AND a.application_date >= c.snapshot_date"
+)
+ATTRIBUTE_FEATURES_SQL = (
+    f"WITH {_ALL}, {sqltext.one_per_date_sql('silver_attributes', sqltext.ATTR_SILVER, 'attr_one')} "
+    f"SELECT a.Customer_ID, a.application_date, t.Age, t.Occupation, t.SSN_valid FROM {_DATED_APPS} "
+    "ASOF JOIN attr_one t ON a.Customer_ID = t.Customer_ID AND a.application_date >= t.snapshot_date"
+)
+FINANCIAL_FEATURES_SQL = (
+    f"WITH {_ALL}, {sqltext.one_per_date_sql('silver_financials', sqltext.FIN_SILVER, 'fin_one')}, "
+    f"j AS (SELECT a.Customer_ID, a.application_date, {_FIN} FROM {_DATED_APPS} "
+    "ASOF JOIN fin_one f ON a.Customer_ID = f.Customer_ID AND a.application_date >= f.snapshot_date) "
+    f"SELECT *, {sqltext.RATIOS_SQL} FROM j"
+)
+FINANCIAL_RATIOS_SQL = (
+    f"WITH {sqltext.SILVER_FINANCIALS_CTE} SELECT Customer_ID, snapshot_date, {sqltext.RATIOS_SQL} "
+    "FROM silver_financials"
+)
+FEATURE_STORE_SQL = f"WITH {_ALL}, {sqltext.FEATURE_STORE_CTE} SELECT * FROM feature_store"
+ML_READY_DATASET_SQL = (
+    f"WITH {_ALL}, {sqltext.LABEL_STORE_CTE}, {sqltext.FEATURE_STORE_CTE} "
+    "SELECT f.*, l.default_flag FROM feature_store f JOIN label_store l "
+    "ON f.Customer_ID = l.Customer_ID AND f.loan_start_date = l.loan_start_date"
+)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.rules import any_rule_flag, count_where
+from tidemark.plans import sqltext
 from tidemark.plans.silver import _write, clean_loans
 from tidemark.sources import tables
 
@@ -73,3 +74,10 @@ def label_store(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     """Build and write the label store from the raw ledger in ``folder``."""
     labels = create_loan_labels(clean_loans(tables.raw_loans(spark, folder)))
     return _write(spark, labels, "gold", "label_store", out)
+
+
+# Reference SQL (DuckDB) of the loan summary and the label store over the raw ledger.
+LOAN_SUMMARY_SQL = (
+    f"WITH {sqltext.SILVER_LOANS_CTE}, {sqltext.LABEL_STORE_CTE} SELECT * FROM loan_summary"
+)
+LABEL_STORE_SQL = f"WITH {sqltext.SILVER_LOANS_CTE}, {sqltext.LABEL_STORE_CTE} SELECT * FROM label_store"

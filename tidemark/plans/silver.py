@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators.cleaning import apply_rule_set, clean_by_name
-from tidemark.plans import rules
+from tidemark.plans import rules, sqltext
 from tidemark.sources import tables
 from tidemark.sources.files import write_and_read_back
 
@@ -67,3 +67,10 @@ def silver_attributes(spark: SparkSession, folder: str, out: str | None = None)
 def silver_financials(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Clean the raw financials in ``folder`` and write the silver table."""
     return _write(spark, clean_financials(tables.raw_financials(spark, folder)), "silver", "financials", out)
+
+
+# Reference SQL (DuckDB) of the four silver tables over the raw tables.
+SILVER_LOANS_SQL = f"WITH {sqltext.SILVER_LOANS_CTE} SELECT * FROM silver_loans"
+SILVER_CLICKSTREAM_SQL = f"WITH {sqltext.SILVER_CLICKSTREAM_CTE} SELECT * FROM silver_clickstream"
+SILVER_ATTRIBUTES_SQL = f"WITH {sqltext.SILVER_ATTRIBUTES_CTE} SELECT * FROM silver_attributes"
+SILVER_FINANCIALS_SQL = f"WITH {sqltext.SILVER_FINANCIALS_CTE} SELECT * FROM silver_financials"

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def csv_ingest(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def csv_ingest(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read a CSV file (or folder of files) with a header row.
 
-    With a ``schema`` the file is read in a single pass and the header names
-    are not re-checked against it; without one, types are inferred, which costs
-    an extra pass. Empty fields become NULL; quoted values may hold commas,
-    quotes (doubled) and line breaks.
+    With a ``schema`` the file is read in a single pass; without one, types are
+    inferred, which costs an extra pass. Empty fields become NULL; quoted values
+    may hold commas and doubled quotes. Set ``multi_line`` only for files whose
+    quoted values hold line breaks: such files cannot be split between tasks.
     """
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", True)
     else:
