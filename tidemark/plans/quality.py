@@ -19,7 +19,7 @@ from tidemark.operators.asof import latest_snapshot_dates, one_snapshot_per_date
 from tidemark.operators.cleaning import rule_expressions
 from tidemark.operators.dedup import dedup_by_key, repeat_rows
 from tidemark.operators.profile import duplicate_summary, parse_audit, unpivot_row, value_counts
-from tidemark.plans import rules
+from tidemark.plans import rules, sqltext
 from tidemark.plans.features import KEY, applications_of, feature_store_of
 from tidemark.plans.labels import create_loan_labels
 from tidemark.plans.silver import clean_attributes, clean_clickstream, clean_financials, clean_loans
@@ -294,3 +294,130 @@ __all__ = [
     "silver_loans_rejects",
     "unmatched_customers",
 ]
+
+
+# ---- reference SQL (DuckDB) over the raw tables --------------------------------------------
+
+def _dup_sql(table: str, keys: tuple[str, ...]) -> str:
+    k = ", ".join(keys)
+    return (
+        f"(WITH v AS (SELECT *, count(*) AS n__ FROM {table} GROUP BY ALL), "
+        f"k AS (SELECT {k}, sum(n__) AS r, count(*) AS v FROM v GROUP BY {k}) "
+        f"SELECT '{table}' AS \"table\", CAST(coalesce(sum(r), 0) AS BIGINT) AS rows, count(*) AS distinct_keys, "
+        "count_if(r > 1) AS repeated_keys, CAST(coalesce(sum(r) - sum(v), 0) AS BIGINT) AS exact_repeats, "
+        "count_if(v > 1) AS conflicting_keys FROM k)"
+    )
+
+
+DUPLICATE_KEY_REPORT_SQL = " UNION ALL ".join(_dup_sql(t, k) for t, k in RAW_KEYS.items())
+
+DATE_PARSE_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS \"table\", '{c}' AS \"column\", count(*) AS rows, count_if({c} IS NULL) AS null_values, "
+    f"count_if({c} IS NOT NULL AND ({sqltext.date_sql(c)}) IS NULL) AS bad_values, "
+    f"min({sqltext.date_sql(c)}) AS min_date, max({sqltext.date_sql(c)}) AS max_date FROM {t}"
+    for t, c in [(n, "snapshot_date") for n in RAW_KEYS] + [("lms_loan_daily", "loan_start_date")]
+)
+
+FINANCIALS_CAST_AUDIT_SQL = (
+    "WITH " + sqltext.SILVER_FINANCIALS_CTE.replace(
+        "silver_financials AS (SELECT Customer_ID, ",
+        "silver_financials AS (SELECT "
+        + ", ".join(f"fin_dedup__.{r} AS raw__{r}" for r, _ in CAST_AUDIT_COLUMNS)
+        + ", Customer_ID, ",
+    )
+    + " "
+    + " UNION ALL ".join(
+        f"SELECT '{r}' AS \"column\", count_if(raw__{r} IS NOT NULL) AS raw_present, "
+        f"count_if(raw__{r} IS NOT NULL AND {s} IS NULL) AS lost FROM silver_financials"
+        for r, s in CAST_AUDIT_COLUMNS
+    )
+)
+
+FEED_VOLUME_BY_MONTH_SQL = (
+    "SELECT \"table\", month, count(*) AS rows, count(DISTINCT Customer_ID) AS customers FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{t}' AS \"table\", CAST(date_trunc('month', {sqltext.date_sql('snapshot_date')}) AS DATE) "
+        f"AS month, Customer_ID FROM {t}"
+        for t in RAW_KEYS
+    )
+    + ") GROUP BY ALL"
+)
+
+LATE_ROWS_REPORT_SQL = (
+    "SELECT CAST(date_trunc('month', snap) AS DATE) AS month, count(*) AS rows, "
+    "count_if(CAST(load_ts AS DATE) - snap >= 20) AS late_rows, "
+    "CAST(max(CAST(load_ts AS DATE) - snap) AS INTEGER) AS max_delay_days "
+    f"FROM (SELECT {sqltext.date_sql('snapshot_date')} AS snap, load_ts FROM lms_loan_daily) "
+    "WHERE snap IS NOT NULL GROUP BY 1"
+)
+
+UNMATCHED_CUSTOMERS_SQL = (
+    "SELECT * FROM (SELECT l.Customer_ID, "
+    "l.Customer_ID IN (SELECT Customer_ID FROM feature_clickstream) AS in_clickstream, "
+    "l.Customer_ID IN (SELECT Customer_ID FROM features_attributes) AS in_attributes, "
+    "l.Customer_ID IN (SELECT Customer_ID FROM features_financials) AS in_financials, "
+    "l.ledger_rows FROM (SELECT Customer_ID, count(*) AS ledger_rows FROM lms_loan_daily GROUP BY 1) l) "
+    "WHERE NOT (in_clickstream AND in_attributes AND in_financials)"
+)
+
+_LOAN_OTHERS = [c for c in sqltext.LOAN_RAW if c not in ("loan_id", "snapshot_date")]
+SILVER_LOANS_REJECTS_SQL = (
+    "WITH numbered AS (SELECT *, row_number() OVER (PARTITION BY loan_id, snapshot_date ORDER BY "
+    + ", ".join(f"{c} ASC NULLS LAST" for c in _LOAN_OTHERS)
+    + ") AS rn__ FROM lms_loan_daily), s AS (SELECT * FROM numbered WHERE rn__ = 1) SELECT "
+    + ", ".join(f"n.{c}" for c in sqltext.LOAN_RAW)
+    + ", CASE WHEN "
+    + " AND ".join(f"n.{c} IS NOT DISTINCT FROM s.{c}" for c in sqltext.LOAN_RAW)
+    + " THEN 'repeat' ELSE 'conflict' END AS reason FROM numbered n JOIN s "
+    "ON n.loan_id IS NOT DISTINCT FROM s.loan_id AND n.snapshot_date IS NOT DISTINCT FROM s.snapshot_date "
+    "WHERE n.rn__ > 1"
+)
+
+CATEGORY_PROFILE_SQL = (
+    f"WITH {sqltext.SILVER_ATTRIBUTES_CTE}, {sqltext.SILVER_FINANCIALS_CTE} "
+    "SELECT 'Occupation' AS \"column\", Occupation AS value, count(*) AS rows FROM silver_attributes GROUP BY 2 "
+    + " ".join(
+        f"UNION ALL SELECT '{c}', {c}, count(*) FROM silver_financials GROUP BY 2"
+        for c in ("Credit_Mix", "Payment_of_Min_Amount", "Payment_Behaviour")
+    )
+)
+
+LEDGER_GAPS_SQL = (
+    f"WITH {sqltext.SILVER_LOANS_CTE} SELECT * FROM (SELECT loan_id, min(installment_num) AS first_installment, "
+    "max(installment_num) AS last_installment, count(DISTINCT installment_num) AS present, "
+    "CAST(max(installment_num) - min(installment_num) + 1 - count(DISTINCT installment_num) AS BIGINT) AS missing "
+    "FROM silver_loans WHERE installment_num IS NOT NULL GROUP BY loan_id) "
+    "WHERE missing > 0 OR first_installment > 0"
+)
+
+LOAN_AMOUNT_RESTATEMENTS_SQL = (
+    f"WITH {sqltext.SILVER_LOANS_CTE} SELECT * FROM (SELECT loan_id, "
+    "count(DISTINCT loan_amt) + max(CASE WHEN loan_amt IS NULL THEN 1 ELSE 0 END) AS amounts, "
+    "min(loan_amt) AS min_amt, max(loan_amt) AS max_amt, count(*) AS rows FROM silver_loans GROUP BY loan_id) "
+    "WHERE amounts > 1"
+)
+
+LABEL_KEY_CONFLICTS_SQL = (
+    f"WITH {sqltext.SILVER_LOANS_CTE}, {sqltext.LABEL_STORE_CTE} SELECT Customer_ID, loan_start_date, "
+    "count(*) AS label_rows, count_if(default_flag = 1) AS defaults, min(default_flag) <> max(default_flag) AS mixed "
+    "FROM label_store GROUP BY ALL HAVING count(*) > 1"
+)
+
+APPLICATION_COVERAGE_SQL = (
+    f"WITH {sqltext.SILVER_ALL_CTE}, {sqltext.APPLICATIONS_CTE} SELECT *, "
+    "has_clickstream AND has_attributes AND has_financials AS in_feature_store FROM ("
+    "SELECT a.Customer_ID, a.application_date, "
+    + ", ".join(
+        f"EXISTS (SELECT 1 FROM silver_{t} s WHERE s.Customer_ID = a.Customer_ID "
+        f"AND s.snapshot_date <= a.application_date) AS has_{t}"
+        for t in ("clickstream", "attributes", "financials")
+    )
+    + " FROM applications a WHERE a.application_date IS NOT NULL)"
+)
+
+FEATURE_STALENESS_SQL = (
+    f"WITH {sqltext.SILVER_ALL_CTE}, {sqltext.APPLICATIONS_CTE}, {sqltext.FEATURE_STORE_CTE} "
+    "SELECT Customer_ID, loan_start_date, CAST(loan_start_date - click_date AS INTEGER) AS click_age_days, "
+    "CAST(loan_start_date - attr_date AS INTEGER) AS attr_age_days, "
+    "CAST(loan_start_date - fin_date AS INTEGER) AS fin_age_days FROM feature_store_raw__"
+)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import month_start
+from tidemark.functions.rules import guarded_ratio
 from tidemark.operators.asof import asof_join
 from tidemark.operators.dedup import latest_per_key
 from tidemark.operators.profile import approx_quantiles, numeric_profile
@@ -18,9 +19,9 @@ from tidemark.plans.labels import (
     labels_from_summary,
     summarize_loans,
 )
+from tidemark.plans import sqltext
 from tidemark.plans.silver import clean_attributes, clean_financials, clean_loans
 from tidemark.sources import tables
-from tidemark.functions.rules import guarded_ratio
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -223,3 +224,127 @@ __all__ = [
     "top_customers_by_rows",
     "vintage_overdue_curve",
 ]
+
+
+# ---- reference SQL (DuckDB) over the raw tables --------------------------------------------
+
+def _month(col: str) -> str:
+    return f"CAST(date_trunc('month', {col}) AS DATE)"
+
+
+_LOANS = sqltext.SILVER_LOANS_CTE
+_GOLD = f"{sqltext.SILVER_ALL_CTE}, {sqltext.APPLICATIONS_CTE}, {sqltext.LABEL_STORE_CTE}, {sqltext.FEATURE_STORE_CTE}"
+_TRAINING = (
+    "training AS (SELECT f.*, l.default_flag FROM feature_store f JOIN label_store l "
+    "ON f.Customer_ID = l.Customer_ID AND f.loan_start_date = l.loan_start_date)"
+)
+
+PORTFOLIO_MONTHLY_SUMMARY_SQL = (
+    f"WITH {_LOANS} SELECT {_month('snapshot_date')} AS month, count(DISTINCT loan_id) AS loans, "
+    "count(DISTINCT Customer_ID) AS customers, sum(balance) AS balance_total, sum(overdue_amt) AS overdue_total, "
+    "count(DISTINCT CASE WHEN overdue_amt > 0 THEN loan_id END) AS overdue_loans "
+    "FROM silver_loans WHERE snapshot_date IS NOT NULL GROUP BY 1"
+)
+
+VINTAGE_OVERDUE_CURVE_SQL = (
+    f"WITH {_LOANS} SELECT *, overdue_loans / loans AS overdue_share FROM (SELECT "
+    f"{_month('loan_start_date')} AS cohort, installment_num, count(DISTINCT loan_id) AS loans, "
+    "count(DISTINCT CASE WHEN overdue_amt > 0 THEN loan_id END) AS overdue_loans FROM silver_loans "
+    "WHERE loan_start_date IS NOT NULL AND installment_num IS NOT NULL GROUP BY 1, 2)"
+)
+
+DEFAULT_RATE_BY_START_MONTH_SQL = (
+    f"WITH {_LOANS}, {sqltext.LABEL_STORE_CTE} SELECT *, defaults / rows AS default_rate FROM ("
+    f"SELECT {_month('loan_start_date')} AS month, count(*) AS rows, count_if(default_flag = 1) AS defaults "
+    "FROM label_store WHERE loan_start_date IS NOT NULL GROUP BY 1)"
+)
+
+
+def _rate_sql(column: str) -> str:
+    return (
+        f"WITH {_GOLD}, {_TRAINING} SELECT *, defaults / rows AS default_rate FROM ("
+        f"SELECT {column}, count(*) AS rows, count_if(default_flag = 1) AS defaults FROM training GROUP BY 1)"
+    )
+
+
+DEFAULT_RATE_BY_OCCUPATION_SQL = _rate_sql("Occupation")
+DEFAULT_RATE_BY_CREDIT_MIX_SQL = _rate_sql("Credit_Mix")
+
+DEFAULT_REASON_BREAKDOWN_SQL = (
+    f"WITH {_LOANS}, {sqltext.LABEL_STORE_CTE}, r AS (SELECT Customer_ID, "
+    "coalesce(max_overdue > loan_amt * CAST(0.1 AS DOUBLE), false) AS a, num_overdue_payments >= 3 AS c "
+    "FROM loan_summary) SELECT CASE WHEN a AND c THEN 'both' WHEN a THEN 'amount' WHEN c THEN 'count' "
+    "ELSE 'none' END AS reason, count(*) AS groups, count(DISTINCT Customer_ID) AS customers FROM r GROUP BY 1"
+)
+
+_LOAN_SILVER = [
+    "loan_id", "Customer_ID", "loan_start_date", "tenure", "installment_num", "loan_amt", "due_amt",
+    "paid_amt", "overdue_amt", "balance", "snapshot_date", "load_ts",
+]
+_LATEST_LOANS_CTE = (
+    "latest_loans AS (SELECT * EXCLUDE (rn__) FROM (SELECT *, row_number() OVER (PARTITION BY loan_id "
+    "ORDER BY snapshot_date DESC, "
+    + ", ".join(f"{c} ASC NULLS LAST" for c in _LOAN_SILVER if c not in ("loan_id", "snapshot_date"))
+    + ") AS rn__ FROM silver_loans WHERE snapshot_date IS NOT NULL) WHERE rn__ = 1)"
+)
+LATEST_LOAN_STATUS_SQL = f"WITH {_LOANS}, {_LATEST_LOANS_CTE} SELECT * FROM latest_loans"
+
+CUSTOMER_EXPOSURE_SQL = (
+    f"WITH {_LOANS}, {sqltext.LABEL_STORE_CTE}, {_LATEST_LOANS_CTE}, "
+    "flagged AS (SELECT *, CASE WHEN max_overdue > loan_amt * CAST(0.1 AS DOUBLE) OR num_overdue_payments >= 3 "
+    "THEN 1 ELSE 0 END AS default_flag FROM loan_summary), "
+    "per AS (SELECT Customer_ID, count(DISTINCT loan_id) AS loans, count(*) AS groups, "
+    "count_if(default_flag = 1) AS defaulted_groups, max(max_overdue) AS max_overdue FROM flagged GROUP BY 1), "
+    "bal AS (SELECT o.Customer_ID, sum(l.balance) AS outstanding_balance FROM "
+    "(SELECT DISTINCT Customer_ID, loan_id FROM loan_summary) o JOIN latest_loans l ON o.loan_id = l.loan_id "
+    "GROUP BY 1) SELECT per.*, bal.outstanding_balance FROM per LEFT JOIN bal ON per.Customer_ID = bal.Customer_ID"
+)
+
+TOP_CUSTOMERS_BY_ROWS_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY rows DESC, Customer_ID ASC) AS INTEGER) AS rank, Customer_ID, rows, "
+    "rows / (SELECT count(*) FROM lms_loan_daily) AS share FROM (SELECT Customer_ID, count(*) AS rows "
+    "FROM lms_loan_daily GROUP BY 1 ORDER BY rows DESC, Customer_ID ASC LIMIT 20)"
+)
+
+
+def _latest_sql(silver: str, cols: list[str], alias: str) -> str:
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in cols if c not in ("Customer_ID", "snapshot_date"))
+    return (
+        f"{alias} AS (SELECT * EXCLUDE (rn__) FROM (SELECT *, row_number() OVER (PARTITION BY Customer_ID "
+        f"ORDER BY snapshot_date DESC, {order}) AS rn__ FROM {silver} WHERE snapshot_date IS NOT NULL) "
+        "WHERE rn__ = 1)"
+    )
+
+
+LATEST_CUSTOMER_PROFILE_SQL = (
+    f"WITH {sqltext.SILVER_ATTRIBUTES_CTE}, {sqltext.SILVER_FINANCIALS_CTE}, "
+    f"{_latest_sql('silver_attributes', sqltext.ATTR_SILVER, 'la')}, "
+    f"{_latest_sql('silver_financials', sqltext.FIN_SILVER, 'lf')} "
+    "SELECT coalesce(la.Customer_ID, lf.Customer_ID) AS Customer_ID, la.snapshot_date AS attr_date, la.Age, "
+    "la.Occupation, la.SSN_valid, lf.snapshot_date AS fin_date, lf.Annual_Income, lf.Outstanding_Debt, "
+    "lf.Credit_Mix, CASE WHEN lf.Customer_ID IS NULL THEN NULL WHEN lf.Annual_Income > 0 "
+    "THEN lf.Outstanding_Debt / lf.Annual_Income ELSE 0.0 END "
+    "AS debt_to_income_ratio FROM la FULL OUTER JOIN lf ON la.Customer_ID = lf.Customer_ID"
+)
+
+LEDGER_ASOF_FINANCIALS_SQL = (
+    f"WITH {_LOANS}, {sqltext.SILVER_FINANCIALS_CTE}, "
+    f"{sqltext.one_per_date_sql('silver_financials', sqltext.FIN_SILVER, 'fin_one')} "
+    "SELECT l.loan_id, l.snapshot_date, l.Customer_ID, l.overdue_amt, f.snapshot_date AS fin_date, "
+    "f.Annual_Income, f.Outstanding_Debt, CASE WHEN f.Annual_Income > 0 THEN f.Outstanding_Debt / f.Annual_Income "
+    "ELSE 0.0 END AS debt_to_income_ratio FROM (SELECT * FROM silver_loans WHERE snapshot_date IS NOT NULL) l "
+    "ASOF JOIN fin_one f ON l.Customer_ID = f.Customer_ID AND l.snapshot_date >= f.snapshot_date"
+)
+
+_NUMERIC_FEATURES = (
+    [f"fe_{i}" for i in range(1, 21)]
+    + ["Age", "SSN_valid"]
+    + [c for c in sqltext.FIN_FEATURES if c not in ("Credit_Mix", "Payment_of_Min_Amount", "Payment_Behaviour")]
+    + list(RATIOS)
+)
+FEATURE_PROFILE_SQL = f"WITH {_GOLD} " + " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count({c}) AS non_null, count_if({c} IS NULL) AS nulls, "
+    f"CAST(min({c}) AS DOUBLE) AS min_value, CAST(max({c}) AS DOUBLE) AS max_value, "
+    f"CAST(avg({c}) AS DOUBLE) AS mean_value FROM feature_store"
+    for c in _NUMERIC_FEATURES
+)
