@@ -18,6 +18,7 @@ from tidemark.functions.dates import month_start, parse_date
 from tidemark.operators.asof import latest_snapshot_dates, one_snapshot_per_date
 from tidemark.operators.cleaning import rule_expressions
 from tidemark.operators.dedup import dedup_by_key, repeat_rows
+from tidemark.operators.graph import connected_components
 from tidemark.operators.profile import duplicate_summary, parse_audit, unpivot_row, value_counts
 from tidemark.plans import rules, sqltext
 from tidemark.plans.features import KEY, applications_of, feature_store_of
@@ -421,3 +422,18 @@ FEATURE_STALENESS_SQL = (
     "CAST(loan_start_date - attr_date AS INTEGER) AS attr_age_days, "
     "CAST(loan_start_date - fin_date AS INTEGER) AS fin_age_days FROM feature_store_raw__"
 )
+
+
+def ssn_linked_of(silver_attributes: DataFrame) -> DataFrame:
+    """Customers linked through shared well-formed identity numbers, in groups of two or more."""
+    edges = silver_attributes.where(F.col("SSN_valid") == 1).select(KEY, "SSN")
+    groups = connected_components(edges, KEY, "SSN")
+    sized = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sized.where(F.col("group_size") >= 2), "component").select(
+        KEY, F.col("component").alias("group_id"), "group_size"
+    )
+
+
+def ssn_linked_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Identity-resolution check: groups of customers sharing well-formed identity numbers."""
+    return ssn_linked_of(clean_attributes(tables.raw_attributes(spark, folder)))
