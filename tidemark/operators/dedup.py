@@ -78,6 +78,19 @@ def _first_per_key(
     )
 
 
+def first_per_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    ascending: Sequence[str] = (),
+    descending: Sequence[str] = (),
+) -> DataFrame:
+    """One row per ``keys`` value: the first when ``descending`` columns are sorted
+    latest first, then ``ascending`` columns and the remaining columns in table
+    order ascending, all with NULLs last. Output columns equal the input's."""
+    asc = list(descending) + [c for c in ascending if c not in descending]
+    return _first_per_key(df, keys, asc, descending)
+
+
 def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
     """One row per distinct ``keys`` value, NULL keys comparing equal.
 
