@@ -198,7 +198,7 @@ def ml_ready_dataset(spark: SparkSession, folder: str, out: str | None = None) -
     return _write(spark, ml_ready_of(features, labels), "gold", "ml_ready_dataset", root)
 
 
-# Reference SQL (DuckDB) of the point-in-time features; the as-of step uses DuckDB's ASOF JOIN.
+# SQL statement (DuckDB) of the point-in-time features; the as-of step uses DuckDB's ASOF JOIN.
 _ALL = f"{sqltext.SILVER_ALL_CTE}, {sqltext.APPLICATIONS_CTE}"
 _FE = ", ".join(f"c.fe_{i}" for i in range(1, 21))
 _FIN = ", ".join(f"f.{c}" for c in sqltext.FIN_FEATURES)

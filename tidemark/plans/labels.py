@@ -76,7 +76,7 @@ def label_store(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     return _write(spark, labels, "gold", "label_store", out)
 
 
-# Reference SQL (DuckDB) of the loan summary and the label store over the raw ledger.
+# SQL statement (DuckDB) of the loan summary and the label store over the raw ledger.
 LOAN_SUMMARY_SQL = (
     f"WITH {sqltext.SILVER_LOANS_CTE}, {sqltext.LABEL_STORE_CTE} SELECT * FROM loan_summary"
 )

@@ -69,7 +69,7 @@ def silver_financials(spark: SparkSession, folder: str, out: str | None = None)
     return _write(spark, clean_financials(tables.raw_financials(spark, folder)), "silver", "financials", out)
 
 
-# Reference SQL (DuckDB) of the four silver tables over the raw tables.
+# SQL statement (DuckDB) of the four silver tables over the raw tables.
 SILVER_LOANS_SQL = f"WITH {sqltext.SILVER_LOANS_CTE} SELECT * FROM silver_loans"
 SILVER_CLICKSTREAM_SQL = f"WITH {sqltext.SILVER_CLICKSTREAM_CTE} SELECT * FROM silver_clickstream"
 SILVER_ATTRIBUTES_SQL = f"WITH {sqltext.SILVER_ATTRIBUTES_CTE} SELECT * FROM silver_attributes"

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the silver tables, shared by the plan modules.
+"""SQL statements (DuckDB dialect) for the silver tables, shared by the plan modules.
 
 Each plan module states in SQL what its query returns, as an independent check
 of the DataFrame code: the tests run the SQL in DuckDB over the same raw
