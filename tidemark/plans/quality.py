@@ -297,7 +297,7 @@ __all__ = [
 ]
 
 
-# ---- reference SQL (DuckDB) over the raw tables --------------------------------------------
+# ---- SQL statements (DuckDB) over the raw tables --------------------------------------------
 
 def _dup_sql(table: str, keys: tuple[str, ...]) -> str:
     k = ", ".join(keys)

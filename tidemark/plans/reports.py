@@ -226,7 +226,7 @@ __all__ = [
 ]
 
 
-# ---- reference SQL (DuckDB) over the raw tables --------------------------------------------
+# ---- SQL statements (DuckDB) over the raw tables --------------------------------------------
 
 def _month(col: str) -> str:
     return f"CAST(date_trunc('month', {col}) AS DATE)"
