@@ -16,7 +16,8 @@ def csv_ingest(
     may hold commas and doubled quotes. Set ``multi_line`` only for files whose
     quoted values hold line breaks: such files cannot be split between tasks.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+    reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", True)
     else:
