@@ -7,13 +7,18 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import normalize
-from tidemark.operators.asof import asof_join, filter_not_after, join_on_entity, latest_snapshot_dates
+from tidemark.operators.asof import asof_join, filter_not_after, latest_snapshot_dates
 from tidemark.operators.dedup import latest_per_key
 from tidemark.plans.features import applications_of
 from tidemark.plans.silver import clean_financials, clean_loans
 from tidemark.sources import tables
 
 
+def join_on_entity(snapshots, spine, key):
+    """Every snapshot paired with every spine row of the same entity (test sizes only)."""
+    return snapshots.join(spine, [key], "inner")
+
+
 def brute_force(spine, snaps, key, spine_time, snap_time, columns):
     """Every snapshot paired with every spine row of its entity, future ones
     dropped, the latest kept (ties: other columns ascending, NULLs last)."""

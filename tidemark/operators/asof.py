@@ -69,15 +69,6 @@ def filter_not_after(df: DataFrame, time: str, cutoff: str) -> DataFrame:
     return df.where(F.col(time) <= F.col(cutoff))
 
 
-def join_on_entity(snapshots: DataFrame, spine: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Pair every snapshot with every spine row of the same entity (inner, many-to-many).
-
-    This is the brute-force building block of an as-of join; prefer
-    :func:`asof_join`, whose size does not grow with the product.
-    """
-    return snapshots.join(spine, _as_list(key), "inner")
-
-
 def one_snapshot_per_date(
     snapshots: DataFrame, by: Sequence[str], time: str, tiebreak: Sequence[str] | None = None
 ) -> DataFrame:
