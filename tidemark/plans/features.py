@@ -177,13 +177,28 @@ def financial_ratios(spark: SparkSession, folder: str) -> DataFrame:
     return fin.select(KEY, "snapshot_date", *ratio_columns())
 
 
-def feature_store_frame(spark: SparkSession, folder: str, with_dates: bool = False) -> DataFrame:
-    """The feature store of the raw tables in ``folder``, not written."""
-    loans, click, attr, fin = _silver(spark, folder)
-    spine = applications_of(loans).where(F.col("application_date").isNotNull())
+def feature_store_frame(
+    spark: SparkSession, folder: str, with_dates: bool = False, loans: DataFrame | None = None
+) -> DataFrame:
+    """The feature store of the raw tables in ``folder``, not written. ``loans``
+    is the cleaned ledger when the caller already has it."""
+    silver_loans, click, attr, fin = _silver(spark, folder)
+    spine = applications_of(loans if loans is not None else silver_loans).where(
+        F.col("application_date").isNotNull()
+    )
     return feature_store_of(spine, click, attr, fin, with_dates)
 
 
+def training_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """The training table of the raw tables in ``folder``, not written.
+
+    The cleaned ledger feeds both the labels and the application spine, so it
+    is materialized once in the shared checkpoint folder.
+    """
+    loans = tables.checkpointed(clean_loans(tables.raw_loans(spark, folder)))
+    return ml_ready_of(feature_store_frame(spark, folder, loans=loans), create_loan_labels(loans))
+
+
 def feature_store(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Build and write the point-in-time feature store."""
     return _write(spark, feature_store_frame(spark, folder), "gold", "feature_store", out)
@@ -192,9 +207,9 @@ def feature_store(spark: SparkSession, folder: str, out: str | None = None) -> D
 def ml_ready_dataset(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Build the feature store and label store and write their join, the training table."""
     root = out or tables.run_folder(spark, "gold")
-    loans = clean_loans(tables.raw_loans(spark, folder))
+    loans = tables.checkpointed(clean_loans(tables.raw_loans(spark, folder)))
     labels = _write(spark, create_loan_labels(loans), "gold", "label_store", root)
-    features = _write(spark, feature_store_frame(spark, folder), "gold", "feature_store", root)
+    features = _write(spark, feature_store_frame(spark, folder, loans=loans), "gold", "feature_store", root)
     return _write(spark, ml_ready_of(features, labels), "gold", "ml_ready_dataset", root)
 
 

@@ -141,11 +141,16 @@ def table_stats_of(bronze: Mapping[str, DataFrame], gold: Mapping[str, DataFrame
 
 def table_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the raw tables in ``folder`` taken as bronze, and of the gold
-    tables built from them, with the feature store's feature count."""
+    tables built from them, with the feature store's feature count. The cleaned
+    ledger and the feature store each feed two counts, so each is materialized
+    once."""
     raw = {n: tables.raw_table(spark, folder, tables.RAW_TABLES[n]) for n in SOURCE_TABLES}
     silver = {n: clean_table(raw[n], n) for n in SOURCE_TABLES}
-    labels = create_loan_labels(silver["loans"])
-    spine = applications_of(silver["loans"]).where(F.col("application_date").isNotNull())
-    features = feature_store_of(spine, silver["clickstream"], silver["attributes"], silver["financials"])
+    loans = tables.checkpointed(silver["loans"])
+    labels = create_loan_labels(loans)
+    spine = applications_of(loans).where(F.col("application_date").isNotNull())
+    features = tables.checkpointed(
+        feature_store_of(spine, silver["clickstream"], silver["attributes"], silver["financials"])
+    )
     gold = {"label_store": labels, "feature_store": features, "ml_ready_dataset": ml_ready_of(features, labels)}
     return table_stats_of(raw, gold)

@@ -167,7 +167,7 @@ def rejects_of(raw: DataFrame, keys) -> DataFrame:
     keys = list(keys)
     cols = raw.columns
     versions = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    survivors = dedup_by_key(raw, keys).select(*[F.col(c).alias(f"s__{c}") for c in cols])
+    survivors = dedup_by_key(versions.drop("_n"), keys).select(*[F.col(c).alias(f"s__{c}") for c in cols])
     on = [versions[k].eqNullSafe(survivors[f"s__{k}"]) for k in keys]
     joined = versions.join(survivors, on, "inner")
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"s__{c}")) for c in cols])

@@ -10,7 +10,7 @@ from tidemark.functions.rules import guarded_ratio
 from tidemark.operators.asof import asof_join
 from tidemark.operators.dedup import latest_per_key
 from tidemark.operators.profile import approx_quantiles, numeric_profile
-from tidemark.plans.features import KEY, RATIOS, feature_store_frame, ml_ready_of, ratio_columns
+from tidemark.plans.features import KEY, RATIOS, feature_store_frame, ratio_columns, training_frame
 from tidemark.plans.labels import (
     amount_test,
     count_test,
@@ -82,8 +82,7 @@ def default_rate_by_start_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _training(spark: SparkSession, folder: str) -> DataFrame:
-    labels = create_loan_labels(_loans(spark, folder))
-    return ml_ready_of(feature_store_frame(spark, folder), labels)
+    return training_frame(spark, folder)
 
 
 def default_rate_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +121,7 @@ def latest_loan_status(spark: SparkSession, folder: str) -> DataFrame:
 def customer_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer: loans, label groups, defaulted groups, worst arrears and the
     outstanding balance of its loans' latest snapshots."""
-    loans = _loans(spark, folder)
+    loans = tables.checkpointed(_loans(spark, folder))
     summary = summarize_loans(loans)
     flagged = summary.withColumn(
         "default_flag", default_flag(F.col("max_overdue"), F.col("loan_amt"), F.col("num_overdue_payments"))
@@ -175,9 +174,13 @@ def ledger_asof_financials(spark: SparkSession, folder: str) -> DataFrame:
     """Every dated ledger snapshot with the borrower's financials known on that date.
 
     Ledger rows are reduced to distinct (customer, date) keys before the as-of
-    step, so a borrower with a huge ledger does not load one task.
+    step, so a borrower with a huge ledger does not load one task. The cleaned
+    ledger feeds both the key reduction and the final join, so it is
+    materialized once instead of being deduplicated twice.
     """
-    ledger = _dated_loans(spark, folder).select("loan_id", "snapshot_date", KEY, "overdue_amt")
+    ledger = tables.checkpointed(
+        _dated_loans(spark, folder).select("loan_id", "snapshot_date", KEY, "overdue_amt")
+    )
     fin = clean_financials(tables.raw_financials(spark, folder))
     num, scale, den = RATIOS["debt_to_income_ratio"]
     joined = asof_join(ledger, fin, KEY, "snapshot_date",

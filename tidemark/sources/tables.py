@@ -61,3 +61,15 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under :func:`shared_root`."""
     return f"{shared_root(spark)}/tidemark/{job}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` once in the shared checkpoint folder and return it.
+
+    Used where one expensive intermediate (for example the deduplicated
+    ledger) feeds several branches of a plan: without it each branch would
+    recompute the shuffle that produced it, because differently pruned
+    branches cannot share an exchange.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
