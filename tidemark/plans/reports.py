@@ -351,3 +351,96 @@ FEATURE_PROFILE_SQL = f"WITH {_GOLD} " + " UNION ALL ".join(
     f"CAST(avg({c}) AS DOUBLE) AS mean_value FROM feature_store"
     for c in _NUMERIC_FEATURES
 )
+
+
+# ---- arrears roll rates and windowed labels ------------------------------------------------
+
+# Arrears states: consecutive overdue snapshots of a loan, capped at this many ("3+").
+ROLL_STATES = 3
+# Observation window of the windowed labels, in months after the loan start.
+LABEL_WINDOW_MONTHS = 12
+
+
+def arrears_states(silver_loans: DataFrame) -> DataFrame:
+    """Per loan and dated snapshot: the arrears state (consecutive overdue
+    snapshots ending there, capped at 3) and the state at the loan's next
+    snapshot. Several rows of one loan and date count as one overdue snapshot
+    if any of them is overdue. Windows are per loan, whose rows are bounded by
+    its term."""
+    per_date = silver_loans.where(F.col("snapshot_date").isNotNull()).groupBy("loan_id", "snapshot_date").agg(
+        F.max((F.col("overdue_amt") > 0).cast("int")).alias("overdue")
+    )
+    by_loan = Window.partitionBy("loan_id").orderBy("snapshot_date")
+    so_far = by_loan.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = per_date.withColumn("_run", F.sum(1 - F.col("overdue")).over(so_far))
+    streak = F.sum("overdue").over(
+        Window.partitionBy("loan_id", "_run").orderBy("snapshot_date").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+    )
+    states = runs.withColumn("state", F.least(streak, F.lit(ROLL_STATES)).cast("int"))
+    return states.select(
+        "loan_id", "snapshot_date", "state", F.lead("state").over(by_loan).alias("next_state")
+    )
+
+
+def roll_rate_matrix_of(silver_loans: DataFrame) -> DataFrame:
+    """Transitions between arrears states from one snapshot of a loan to its next:
+    (from_state, to_state, transitions, loans, share of the from_state's transitions)."""
+    moves = arrears_states(silver_loans).where(F.col("next_state").isNotNull())
+    counts = moves.groupBy(F.col("state").alias("from_state"), F.col("next_state").alias("to_state")).agg(
+        F.count(F.lit(1)).alias("transitions"), F.countDistinct("loan_id").alias("loans")
+    )
+    totals = counts.groupBy("from_state").agg(F.sum("transitions").alias("_from_total"))
+    return counts.join(totals, "from_state").select(
+        "from_state", "to_state", "transitions", "loans",
+        (F.col("transitions") / F.col("_from_total")).alias("share"),
+    )
+
+
+def roll_rate_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrears roll rates of the cleaned ledger: how delinquency moves from one snapshot to the next."""
+    return roll_rate_matrix_of(_loans(spark, folder))
+
+
+def windowed_labels_of(silver_loans: DataFrame, months: int = LABEL_WINDOW_MONTHS) -> DataFrame:
+    """Default labels counting only snapshots within ``months`` of the loan start.
+
+    Same groups and rule as the label store, over rows dated on or after the
+    start and before the start plus ``months``; groups with no such row are
+    left out. This keeps young loans from being labelled as non-defaults just
+    because their later months have not happened yet.
+    """
+    start = F.col("loan_start_date")
+    inside = silver_loans.where(
+        (F.col("snapshot_date") >= start) & (F.col("snapshot_date") < F.add_months(start, months))
+    )
+    return labels_from_summary(summarize_loans(inside))
+
+
+def windowed_label_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Default labels measured within twelve months of each loan's start."""
+    return windowed_labels_of(_loans(spark, folder))
+
+
+ROLL_RATE_MATRIX_SQL = (
+    f"WITH {_LOANS}, d AS (SELECT loan_id, snapshot_date, max(CASE WHEN overdue_amt > 0 THEN 1 ELSE 0 END) AS o "
+    "FROM silver_loans WHERE snapshot_date IS NOT NULL GROUP BY ALL), "
+    "r AS (SELECT *, sum(1 - o) OVER (PARTITION BY loan_id ORDER BY snapshot_date "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM d), "
+    "s AS (SELECT loan_id, snapshot_date, CAST(least(sum(o) OVER (PARTITION BY loan_id, run ORDER BY snapshot_date "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 3) AS INTEGER) AS state FROM r), "
+    "t AS (SELECT loan_id, state, lead(state) OVER (PARTITION BY loan_id ORDER BY snapshot_date) AS next_state FROM s), "
+    "c AS (SELECT state AS from_state, next_state AS to_state, count(*) AS transitions, "
+    "count(DISTINCT loan_id) AS loans FROM t WHERE next_state IS NOT NULL GROUP BY 1, 2) "
+    "SELECT *, transitions / sum(transitions) OVER (PARTITION BY from_state) AS share FROM c"
+)
+
+WINDOWED_LABEL_STORE_SQL = (
+    f"WITH {_LOANS}, inside AS (SELECT * FROM silver_loans WHERE snapshot_date >= loan_start_date "
+    "AND snapshot_date < loan_start_date + INTERVAL 12 MONTH), "
+    "g AS (SELECT loan_id, Customer_ID, loan_start_date, loan_amt, max(overdue_amt) AS max_overdue, "
+    "count_if(overdue_amt > 0) AS n FROM inside GROUP BY ALL) "
+    "SELECT Customer_ID, loan_start_date, CASE WHEN max_overdue > loan_amt * CAST(0.1 AS DOUBLE) OR n >= 3 "
+    "THEN 1 ELSE 0 END AS default_flag FROM g"
+)
