@@ -1,0 +1 @@
+"""DataFrame operators: dedup, as-of joins, cleaning, profiling, graphs, stores."""

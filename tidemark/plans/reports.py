@@ -146,6 +146,7 @@ def top_customers_by_rows(spark: SparkSession, folder: str) -> DataFrame:
     total = raw.agg(F.count(F.lit(1))).scalar()
     counts = raw.groupBy(KEY).agg(F.count(F.lit(1)).alias("rows"))
     top = counts.orderBy(F.col("rows").desc(), F.col(KEY).asc()).limit(TOP_CUSTOMERS)
+    # The window has no partition key, but it only sees the twenty rows left by the limit.
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("rows").desc(), F.col(KEY).asc())))
     return ranked.select(F.col("rank").cast("int"), KEY, "rows", (F.col("rows") / total).alias("share"))
 

@@ -1,0 +1 @@
+"""Incremental maintenance: keyed tables with idempotent merges and Structured Streaming jobs."""
