@@ -3,37 +3,40 @@
 The ledger and the three snapshot feeds arrive as one stream (their union by
 column name, tagged with the feed). Each micro-batch
 
-1. merges every feed's rows into that feed's keyed silver state (survivor
+1. finds the customers whose features may change: those with rows in the
+   batch, plus the customers of ledger survivors that the batch's rows may
+   replace (read from the touched loan buckets of the ledger state only);
+2. merges every feed's rows into that feed's keyed silver state (survivor
    order by raw key, as in the batch silver layer; idempotent);
-2. finds the customers whose features may change: those with rows in the
-   batch, plus the customers of ledger rows that the batch's corrections
-   replace;
-3. recomputes the feature rows of every customer in the touched hash buckets
-   of ``Customer_ID`` with the batch as-of plan, and writes them over those
-   buckets of the feature table.
+3. updates the applications index, the installment-0 survivors of the ledger
+   keyed by raw key and bucketed by customer: for the touched customer
+   buckets, entries of the batch's raw keys are replaced by their new
+   survivors;
+4. recomputes the feature rows of every customer in the touched customer
+   buckets with the batch as-of plan (spine from the index, snapshots from the
+   touched buckets of the snapshot states) and writes them over those buckets
+   of the feature table.
 
 A late snapshot therefore revises exactly the applications whose choice it
 changes, and a corrected row replaces the earlier one under the silver rules.
-Each written bucket also holds one marker row without a customer, so a bucket
-whose last application disappears is still rewritten; readers drop markers.
-
-The snapshot states are bucketed by customer, so step 3 reads only the touched
-buckets of them. The ledger state is bucketed by loan (its raw key), so step 3
-scans its three spine columns in full; a deployment with a very large ledger
-would add an applications index bucketed by customer.
+Every read is limited to touched buckets, so the cost of a micro-batch follows
+the batch, not the size of the tables. Each written bucket of the index and of
+the feature table also holds one marker row without a customer, so a bucket
+whose last row disappears is still rewritten; readers drop markers.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.cleaning import rule_expressions
 from tidemark.plans import rules
-from tidemark.plans.features import KEY, applications_of, feature_store_of
+from tidemark.plans.features import KEY, feature_store_of
 from tidemark.streaming.jobs import _trigger
 from tidemark.streaming.ledger import RAW_PREFIX, paired_ledger, raw_name, silver_ledger_table, silver_view
 from tidemark.streaming.state import BUCKET, KeyedTable, bucket_of, write_buckets
@@ -59,6 +62,10 @@ class FeatureRefreshTables:
     def features(self) -> str:
         return f"{self.root}/feature_store"
 
+    @property
+    def applications(self) -> str:
+        return f"{self.root}/applications_index"
+
 
 def _paired(feed: str, raw: DataFrame) -> DataFrame:
     if feed == "loans":
@@ -86,6 +93,46 @@ def _silver_state(spark: SparkSession, table: KeyedTable, buckets: list[int] | N
     return silver_view(state)
 
 
+def _buckets(df: DataFrame, column: str, n: int) -> list[int]:
+    """The distinct hash buckets of ``column`` in ``df`` (at most ``n`` integers)."""
+    return sorted(r[0] for r in df.select(bucket_of(column, n).alias("b")).distinct().collect() if r[0] is not None)
+
+
+def _by_key(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Semi or anti join on raw keys, where NULL equals NULL as in the dedup."""
+    r = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+    cond = [left[k].eqNullSafe(r[f"_k_{k}"]) for k in keys]
+    return left.join(r, cond, how)
+
+
+def _markers(spark: SparkSession, buckets: list[int]) -> DataFrame:
+    return spark.createDataFrame([(b,) for b in buckets], f"{BUCKET} int")
+
+
+def _update_index(spark: SparkSession, path: str, ledger: KeyedTable, raw_keys: DataFrame,
+                  loan_buckets: list[int], touched: list[int], n: int) -> DataFrame:
+    """Rewrite the touched customer buckets of the applications index and return them.
+
+    Entries whose raw key is in the batch are dropped and the batch keys' new
+    survivors at installment 0 are added; both reads are pruned to buckets.
+    """
+    keys = list(ledger.keys)
+    entry = [*keys, KEY, "loan_start_date"]
+    fresh = spark.createDataFrame([], f"{keys[0]} string, {keys[1]} string, {KEY} string, loan_start_date date")
+    if loan_buckets:
+        state = ledger.read(spark).where(F.col(BUCKET).isin(loan_buckets))
+        fresh = _by_key(state, raw_keys, keys, "left_semi").where(F.col("installment_num") == 0).select(*entry)
+    try:
+        old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched) & F.col(KEY).isNotNull())
+        kept = _by_key(old.select(*entry), raw_keys, keys, "left_anti")
+    except AnalysisException:
+        kept = fresh.limit(0)
+    rows = kept.unionByName(fresh).withColumn(BUCKET, bucket_of(KEY, n))
+    out = rows.unionByName(_markers(spark, touched), allowMissingColumns=True).checkpoint()
+    write_buckets(out, path)
+    return out.where(F.col(KEY).isNotNull())
+
+
 def feature_refresh(streams: dict[str, DataFrame], tables: FeatureRefreshTables, checkpoint: str,
                     available_now: bool = True) -> StreamingQuery:
     """Keep the feature store current as ledger and snapshot rows stream in."""
@@ -97,30 +144,28 @@ def feature_refresh(streams: dict[str, DataFrame], tables: FeatureRefreshTables,
     def update(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         shared_root(spark)
-        customers = batch.select(KEY)
         ledger = states["loans"]
+        raw_keys = batch.where(F.col(SOURCE) == "loans").select(
+            F.col("loan_id").alias(raw_name("loan_id")), F.col("snapshot_date").alias(raw_name("snapshot_date"))
+        ).distinct()
+        loan_buckets = _buckets(raw_keys, raw_name("loan_id"), n)
+        customers = batch.select(KEY)
         stored = ledger.read(spark)
-        if stored is not None:
-            arriving = batch.where(F.col(SOURCE) == "loans").select(
-                F.col("loan_id").alias(raw_name("loan_id")), F.col("snapshot_date").alias(raw_name("snapshot_date"))
-            )
-            replaced = stored.join(arriving, list(ledger.keys), "left_semi").select(F.col(KEY))
-            customers = customers.unionByName(replaced)
-        touched = sorted(
-            r[0] for r in customers.select(bucket_of(KEY, n).alias("b")).distinct().collect() if r[0] is not None
-        )
+        if stored is not None and loan_buckets:
+            replaced = _by_key(stored.where(F.col(BUCKET).isin(loan_buckets)), raw_keys, list(ledger.keys), "left_semi")
+            customers = customers.unionByName(replaced.select(KEY))
+        touched = _buckets(customers, KEY, n)
         for feed, cols in columns.items():
             states[feed].merge(_paired(feed, batch.where(F.col(SOURCE) == feed).select(*cols)))
         if not touched:
             return
-        in_touched = bucket_of(KEY, n).isin(touched)
-        loans = _silver_state(spark, ledger, None, "loans", schemas["loans"]).where(in_touched)
+        index = _update_index(spark, tables.applications, ledger, raw_keys, loan_buckets, touched, n)
+        spine = (index.where(F.col(KEY).isNotNull() & F.col("loan_start_date").isNotNull())
+                 .select(KEY, F.col("loan_start_date").alias("application_date")).distinct())
         snaps = {feed: _silver_state(spark, states[feed], touched, feed, schemas[feed])
                  for feed in FEEDS if feed != "loans"}
-        spine = applications_of(loans).where(F.col("application_date").isNotNull())
         rows = feature_store_of(spine, snaps["clickstream"], snaps["attributes"], snaps["financials"])
-        markers = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
-        out = rows.withColumn(BUCKET, bucket_of(KEY, n)).unionByName(markers, allowMissingColumns=True)
+        out = rows.withColumn(BUCKET, bucket_of(KEY, n)).unionByName(_markers(spark, touched), allowMissingColumns=True)
         write_buckets(out.checkpoint(), tables.features)
 
     writer = tagged_union(streams).writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
