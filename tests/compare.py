@@ -12,10 +12,6 @@ import duckdb
 RAW = ["lms_loan_daily", "feature_clickstream", "features_attributes", "features_financials"]
 
 
-def data_dir(scale: str = "sf0.01") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 def duckdb_rows(sql: str, folder: str, tables=RAW) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in tables:

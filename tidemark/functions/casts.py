@@ -17,7 +17,6 @@ from pyspark.sql.types import (
     DataType,
     DoubleType,
     FloatType,
-    IntegerType,
     NumericType,
     StringType,
 )
@@ -78,6 +77,3 @@ def cast_if_present(df: DataFrame, names: Iterable[str], to: DataType | str) ->
         return df
     return df.withColumns({n: lenient_cast(n, to, types[n]) for n in present})
 
-
-INT = IntegerType()
-DOUBLE = DoubleType()

@@ -30,8 +30,8 @@ from tidemark.plans.silver import (
 from tidemark.sources import tables
 
 KEY = "Customer_ID"
+# Attribute features; the personal columns Name and SSN never leave the silver layer.
 ATTRIBUTE_FEATURES = ("Age", "Occupation", "SSN_valid")
-PERSONAL_COLUMNS = ("Name", "SSN")
 
 # Affordability ratios: name -> (numerator, scale, denominator).
 RATIOS = {

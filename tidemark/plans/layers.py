@@ -30,7 +30,6 @@ from tidemark.sources.files import csv_ingest, parquet_scan, write_and_read_back
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 # Landing tables in the order the pipeline lands them.
 SOURCE_TABLES = ("clickstream", "attributes", "financials", "loans")
-GOLD_TABLES = ("label_store", "feature_store", "ml_ready_dataset")
 FEATURE_KEYS = 2
 
 

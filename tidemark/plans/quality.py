@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import month_start, parse_date
-from tidemark.operators.asof import latest_snapshot_dates, one_snapshot_per_date
+from tidemark.operators.asof import latest_snapshot_dates
 from tidemark.operators.cleaning import rule_expressions
 from tidemark.operators.dedup import dedup_by_key, repeat_rows
 from tidemark.operators.graph import connected_components
@@ -290,7 +290,6 @@ __all__ = [
     "late_rows_report",
     "ledger_gaps",
     "loan_amount_restatements",
-    "one_snapshot_per_date",
     "rejects_of",
     "silver_loans_rejects",
     "unmatched_customers",

@@ -10,7 +10,7 @@ from tidemark.functions.rules import guarded_ratio
 from tidemark.operators.asof import asof_join
 from tidemark.operators.dedup import latest_per_key
 from tidemark.operators.profile import approx_quantiles, numeric_profile
-from tidemark.plans.features import KEY, RATIOS, feature_store_frame, ratio_columns, training_frame
+from tidemark.plans.features import KEY, RATIOS, feature_store_frame, training_frame
 from tidemark.plans.labels import (
     amount_test,
     count_test,
@@ -219,12 +219,10 @@ __all__ = [
     "default_reason_breakdown",
     "feature_profile",
     "feature_quantiles",
-    "labels_from_summary",
     "latest_customer_profile",
     "latest_loan_status",
     "ledger_asof_financials",
     "portfolio_monthly_summary",
-    "ratio_columns",
     "top_customers_by_rows",
     "vintage_overdue_curve",
 ]
