@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -102,3 +102,60 @@ def parse_audit(df: DataFrame, column: str, parsed: Column) -> DataFrame:
         F.min(parsed).alias("min_date"),
         F.max(parsed).alias("max_date"),
     )
+
+
+def stability_index(
+    df: DataFrame,
+    columns: Sequence[str],
+    period: Column,
+    reference: Column,
+    bins: int = 10,
+    floor: float = 1e-4,
+    accuracy: int = 10000,
+) -> DataFrame:
+    """Population stability index of each column per period against a reference.
+
+    Bin edges are the approximate ``1/bins`` quantiles of the reference rows
+    (one aggregation; the edges, at most ``len(columns) * (bins - 1)`` numbers,
+    are the only values brought to the driver). NULL is a bin of its own. For
+    every (period, column): ``sum((p - q) * ln(p / q))`` over the bins, where p
+    and q are the period's and the reference's shares and empty shares count
+    as ``floor``. Only bins that occur are joined; the bins a period lacks add
+    a per-column constant, so no period x bin grid is built.
+
+    Output: period, feature, rows, psi.
+    """
+    probs = [i / bins for i in range(1, bins)]
+    ref = df.where(reference)
+    edges_row = ref.agg(
+        *[F.percentile_approx(F.col(c).cast("double"), probs, accuracy).alias(f"e{i}") for i, c in enumerate(columns)]
+    ).first()
+    entries = []
+    for i, c in enumerate(columns):
+        edges = sorted(set(edges_row[f"e{i}"] or []))
+        value = F.col(c).cast("double")
+        index = sum((F.when(value > F.lit(e), 1).otherwise(0) for e in edges), F.lit(0))
+        entries.append(F.struct(F.lit(c).alias("feature"), F.when(value.isNull(), -1).otherwise(index).alias("bin")))
+    long = df.select(period.alias("period"), reference.alias("_ref"), F.inline(F.array(*entries)))
+    counts = long.groupBy("period", "_ref", "feature", "bin").agg(F.count(F.lit(1)).alias("n"))
+    ref_counts = counts.where("_ref").groupBy("feature", "bin").agg(F.sum("n").alias("n"))
+    ref_shares = ref_counts.withColumn(
+        "q", F.col("n") / F.sum("n").over(Window.partitionBy("feature"))
+    ).select("feature", "bin", "q")
+    lacking = ref_shares.groupBy("feature").agg(
+        F.sum((F.lit(floor) - F.col("q")) * F.log(F.lit(floor) / F.col("q"))).alias("_all_missing")
+    )
+    per = counts.groupBy("period", "feature", "bin").agg(F.sum("n").alias("n"))
+    per = per.withColumn("p", F.col("n") / F.sum("n").over(Window.partitionBy("period", "feature")))
+    joined = per.join(ref_shares, ["feature", "bin"], "left").select(
+        "*", F.col("q").isNotNull().alias("_in_ref"), F.coalesce("q", F.lit(floor)).alias("_q")
+    )
+    term = (F.col("p") - F.col("_q")) * F.log(F.col("p") / F.col("_q"))
+    absent = F.when(F.col("_in_ref"), (F.lit(floor) - F.col("_q")) * F.log(F.lit(floor) / F.col("_q")))
+    psi = joined.groupBy("period", "feature").agg(
+        F.sum("n").alias("rows"), F.sum(term).alias("_observed"), F.sum(F.coalesce(absent, F.lit(0.0))).alias("_seen")
+    )
+    return psi.join(lacking, "feature", "left").select(
+        "period", "feature", "rows",
+        (F.col("_observed") + F.coalesce(F.col("_all_missing"), F.lit(0.0)) - F.col("_seen")).alias("psi"),
+    )

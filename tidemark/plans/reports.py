@@ -9,7 +9,7 @@ from tidemark.functions.dates import month_start
 from tidemark.functions.rules import guarded_ratio
 from tidemark.operators.asof import asof_join
 from tidemark.operators.dedup import latest_per_key
-from tidemark.operators.profile import approx_quantiles, numeric_profile
+from tidemark.operators.profile import approx_quantiles, numeric_profile, stability_index
 from tidemark.plans.features import KEY, RATIOS, feature_store_frame, training_frame
 from tidemark.plans.labels import (
     amount_test,
@@ -352,6 +352,26 @@ FEATURE_PROFILE_SQL = f"WITH {_GOLD} " + " UNION ALL ".join(
 )
 
 
+# Applications starting before this date form the reference population of the drift report.
+DRIFT_REFERENCE_END = "2024-01-01"
+
+
+def feature_drift_of(store: DataFrame, reference_end: str = DRIFT_REFERENCE_END) -> DataFrame:
+    """Population stability index of every numeric feature per application month,
+    against the applications that started before ``reference_end``."""
+    return stability_index(
+        store,
+        numeric_feature_columns(store),
+        month_start("loan_start_date"),
+        F.col("loan_start_date") < F.lit(reference_end).cast("date"),
+    ).withColumnRenamed("period", "month")
+
+
+def feature_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature drift report: PSI of each numeric feature per application month."""
+    return feature_drift_of(tables.checkpointed(feature_store_frame(spark, folder)))
+
+
 # ---- arrears roll rates and windowed labels ------------------------------------------------
 
 # Arrears states: consecutive overdue snapshots of a loan, capped at this many ("3+").
