@@ -1,12 +1,18 @@
 """Physical plan checks: no Python evaluation, no pair explosion, pruned scans."""
 
+import contextlib
+import io
+
 from tidemark.plans import features, quality, reports
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_feature_store_plan(spark, sf001):
