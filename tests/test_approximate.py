@@ -52,3 +52,22 @@ def test_table_stats_counts(spark, sf001):
         assert stats[("bronze", name)].rows == tables.raw_table(spark, sf001, raw).count()
     assert stats[("gold", "feature_store")].features == 47
     assert stats[("gold", "ml_ready_dataset")].rows >= stats[("gold", "feature_store")].rows
+
+
+def test_calibration_bands_match_python(spark):
+    import random
+
+    rnd = random.Random(8)
+    # Made-up scores and outcomes, with ties.
+    rows = [(f"C{i}", None, int(rnd.random() < s), s) for i, s in
+            enumerate([round(rnd.random(), 2) for _ in range(300)])]
+    df = spark.createDataFrame(rows, "Customer_ID string, loan_start_date date, default_flag int, score double")
+    got = {r.band: (r.rows, r.defaults) for r in model.calibration_of(df, bands=5).collect()}
+    scores = sorted(r[3] for r in rows)
+    edges = sorted({scores[max(math.ceil(i / 5 * len(scores)), 1) - 1] for i in range(1, 5)})
+    want = {}
+    for _, _, flag, s in rows:
+        b = sum(1 for e in edges if s > e)
+        n, d = want.get(b, (0, 0))
+        want[b] = (n + 1, d + flag)
+    assert got == want
