@@ -142,6 +142,14 @@ def feature_refresh(streams: dict[str, DataFrame], tables: FeatureRefreshTables,
     n = tables.buckets
 
     def update(batch: DataFrame, epoch: int) -> None:
+        # The micro-batch feeds six reads below; keep it for the call instead of re-reading the source.
+        batch.persist()
+        try:
+            refresh(batch)
+        finally:
+            batch.unpersist()
+
+    def refresh(batch: DataFrame) -> None:
         spark = batch.sparkSession
         shared_root(spark)
         ledger = states["loans"]
