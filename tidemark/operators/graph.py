@@ -2,19 +2,21 @@
 
 Entities (for example customers) are linked when they share an item (for
 example an identity number); links are followed transitively. Each component
-is labelled by its smallest entity id. The computation is iterative min-label
-propagation over a bipartite edge list, written as DataFrame joins and
-aggregations:
-
-1. every item takes the smallest label of its entities (``groupBy(item).min``);
-2. every entity takes the smallest label of its items;
-
-until no label changes. Both steps are aggregations with partial aggregation,
-so an item shared by a huge number of entities is combined map-side before
-the shuffle. Each round's labels are checkpointed to the session's checkpoint
-folder, which keeps the lineage short and lets a lost executor recompute at
-most one round. The number of rounds grows with the diameter of the largest
-component, not with the data size.
+is labelled by its smallest entity id.
+
+1. Each item links its entities to the item's smallest entity (a star per
+   item: one edge per entity, never all pairs), found with a partial
+   aggregation, so an item shared by a huge number of entities is combined
+   map-side before the shuffle.
+2. The entity graph is contracted with alternating large-star and small-star
+   steps (Kiveris et al., "Connected Components in MapReduce and Beyond",
+   2014): every entity repeatedly re-links to the smallest entity it can see.
+   The number of rounds grows with the logarithm of the component size, not
+   with its diameter. Each step is a grouping and a join; each round's edges
+   are checkpointed to the session's checkpoint folder, which keeps the
+   lineage short and lets a lost executor recompute at most one round.
+3. After convergence every entity links directly to its component's smallest
+   entity.
 """
 
 from __future__ import annotations
@@ -25,6 +27,26 @@ from pyspark.sql import functions as F
 from tidemark.sources.tables import shared_root
 
 
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the node's smallest neighbourhood member."""
+    sym = _both_ways(edges)
+    low = sym.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    return sym.join(low, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    down = _both_ways(edges).where(F.col("b") < F.col("a"))
+    low = down.groupBy("a").agg(F.min("b").alias("m"))
+    moved = down.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    own = low.select("a", F.col("m").alias("b"))
+    return moved.unionByName(own).where(F.col("a") != F.col("b"))
+
+
 def connected_components(
     edges: DataFrame, entity: str, item: str, max_rounds: int = 100
 ) -> DataFrame:
@@ -40,20 +62,21 @@ def connected_components(
         edges.where(F.col(entity).isNotNull() & F.col(item).isNotNull())
         .select(F.col(entity).alias("node"), F.col(item).alias("item"))
         .distinct()
-        .checkpoint()
     )
-    labels = links.select("node").distinct().select("node", F.col("node").alias("label"))
+    hub = links.groupBy("item").agg(F.min("node").alias("hub"))
+    graph = (
+        links.join(hub, "item").where(F.col("node") != F.col("hub"))
+        .select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct().checkpoint()
+    )
+    nodes = links.select("node").distinct().checkpoint()
     for _ in range(max_rounds):
-        item_label = links.join(labels, "node").groupBy("item").agg(F.min("label").alias("item_label"))
-        proposed = links.join(item_label, "item").groupBy("node").agg(F.min("item_label").alias("proposed"))
-        updated = (
-            labels.join(proposed, "node", "left")
-            .select("node", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                    (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label")).alias("_changed"))
-            .checkpoint()
-        )
-        changed = updated.where("_changed").count()
-        labels = updated.drop("_changed")
+        contracted = _small_star(_large_star(graph).distinct()).distinct().checkpoint()
+        changed = contracted.exceptAll(graph).count() + graph.exceptAll(contracted).count()
+        graph = contracted
         if changed == 0:
-            return labels.select(F.col("node").alias(entity), F.col("label").alias("component"))
+            # Converged: every edge points from a node to its component's smallest node.
+            root = graph.groupBy("a").agg(F.min("b").alias("component"))
+            return nodes.join(root, nodes["node"] == root["a"], "left").select(
+                F.col("node").alias(entity), F.coalesce(F.col("component"), F.col("node")).alias("component")
+            )
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
