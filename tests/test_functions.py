@@ -1,4 +1,8 @@
-"""Value-level cases of the column rules, with ANSI mode on and off."""
+"""Value-level cases of the column rules, with ANSI mode on and off.
+
+All inputs are made-up dirty texts written for these tests (junk numbers, placeholder
+strings, malformed dates and identity numbers); none comes from real records.
+"""
 
 import datetime as dt
 
