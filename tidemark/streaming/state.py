@@ -95,5 +95,5 @@ def replace_buckets(spark: SparkSession, df: DataFrame, path: str, bucket_by: st
     every touched bucket (derived tables keep a row per entity for that
     reason), otherwise the bucket's old rows would stay."""
     shared_root(spark)
-    out = df.withColumn(BUCKET, bucket_of(bucket_by, buckets)).checkpoint()
-    write_buckets(out, path)
+    out = df.withColumn(BUCKET, bucket_of(bucket_by, buckets)).where(F.col(BUCKET).isin(list(touched)))
+    write_buckets(out.checkpoint(), path)
