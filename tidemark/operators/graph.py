@@ -69,11 +69,14 @@ def connected_components(
         .select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct().checkpoint()
     )
     nodes = links.select("node").distinct().checkpoint()
+    size = graph.count()
     for _ in range(max_rounds):
         contracted = _small_star(_large_star(graph).distinct()).distinct().checkpoint()
-        changed = contracted.exceptAll(graph).count() + graph.exceptAll(contracted).count()
-        graph = contracted
-        if changed == 0:
+        # Both edge sets are distinct, so equal sizes and no new edge mean no change.
+        new_size = contracted.count()
+        same = new_size == size and contracted.exceptAll(graph).count() == 0
+        graph, size = contracted, new_size
+        if same:
             # Converged: every edge points from a node to its component's smallest node.
             root = graph.groupBy("a").agg(F.min("b").alias("component"))
             return nodes.join(root, nodes["node"] == root["a"], "left").select(
