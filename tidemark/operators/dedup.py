@@ -15,7 +15,6 @@ negated (numbers, dates) or wrapped so that a later value sorts first.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 _ORDER = "_order"
-_FAR_NTZ = dt.datetime(9999, 12, 31)
+_FAR_NTZ = "9999-12-31 00:00:00"
 
 
 def _descending_value(df: DataFrame, name: str) -> Column:
@@ -36,7 +35,7 @@ def _descending_value(df: DataFrame, name: str) -> Column:
         return -F.unix_micros(c)
     if isinstance(dtype, TimestampNTZType):
         # Microseconds from the value to a fixed far instant: zone-free and strictly decreasing.
-        return F.timestamp_diff("MICROSECOND", c, F.lit(_FAR_NTZ))
+        return F.timestamp_diff("MICROSECOND", c, F.lit(_FAR_NTZ).cast("timestamp_ntz"))
     if isinstance(dtype, NumericType):
         return -c.cast("double")
     raise TypeError(f"cannot order column {name!r} of type {dtype} descending")
