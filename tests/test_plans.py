@@ -20,7 +20,7 @@ def test_feature_store_plan(spark, sf001):
     for node in FORBIDDEN:
         assert node not in plan
     # The three sources are resolved by a single window pass.
-    assert plan.count("Window ") + plan.count("Window [") >= 1
+    assert sum(1 for line in plan.splitlines() if line.lstrip(" :+-*()0123456789").startswith("Window [")) == 1
 
 
 def test_reports_prune_columns(spark, sf001):
