@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -41,9 +42,10 @@ def raw_financials(spark: SparkSession, folder: str) -> DataFrame:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``. Only when
-    the session leaves it unset (a local test session) is a fresh local
-    folder made and registered as the checkpoint folder.
+    It is the folder the cluster names in ``spark.checkpoint.dir``. Only a
+    local session (master ``local`` or ``local[...]``) may leave it unset; it
+    then gets a fresh local folder. On a cluster a missing setting is an
+    error, because executors cannot see a folder on the driver's machine.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -53,6 +55,10 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     current = sc.getCheckpointDir()
     if current is None:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError(
+                "spark.checkpoint.dir is not set: name a folder that the driver and all executors share"
+            )
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
         current = sc.getCheckpointDir()
     return current.rstrip("/")
@@ -73,3 +79,26 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# While it is on, Spark deletes the shuffle files of a query when the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a Parquet table of this run and return the table.
+
+    Like :func:`checkpointed` it cuts the lineage, but later steps read only
+    the columns they need, and the shuffle files behind the step are released
+    as soon as it is written, so a job of many steps needs the disk of its
+    largest step only.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, job)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
