@@ -20,6 +20,7 @@ from tidemark.sources.tables import written
 
 SPACE = " \t\n\x0b\f\r"
 BUCKETS = 1 << 14
+RUN = 5  # words of a run that counts as repeated
 ENDING = 2  # characters of a word's ending
 TRUSTED = 10_000  # trusted documents counted, at most
 LOST = 0.005  # share of trusted documents that may fall below the threshold
@@ -30,13 +31,16 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[^ \x09-\x0D]+"), F.lit(0))
 
 
-def repeated_words(words: Column, width: int = 5) -> Column:
-    """How many words lie in runs of ``width`` words that occur twice or more in the text."""
-    hashes = F.transform(
-        F.sequence(F.lit(0), F.size(words) - width),
-        lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(width)]),
-    )
-    placed = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+def run_hashes(words: Column, width: int = RUN) -> Column:
+    """A hash of the ``width`` words from each place on."""
+    return F.when(F.size(words) > width, F.transform(
+        F.sequence(F.lit(0), F.size(words) - width), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(width)])
+    ))
+
+
+def repeated_words(runs: Column, width: int = RUN) -> Column:
+    """How many words lie in runs of ``width`` words that occur twice or more in the text, from :func:`run_hashes`."""
+    placed = F.array_sort(F.transform(runs, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     neighbours = F.zip_with(
         placed, F.slice(placed, 2, F.size(placed)),
         lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])).otherwise(F.array().cast("array<int>")),
@@ -47,8 +51,7 @@ def repeated_words(words: Column, width: int = 5) -> Column:
         lambda s, i: F.struct(i.alias("last"), (s["n"] + F.least(F.lit(width), i - s["last"])).alias("n")),
         lambda s: s["n"],
     )
-    twice = F.size(F.array_distinct(hashes)) < F.size(hashes)
-    return F.when(F.size(words) <= width, 0).when(twice, covered).otherwise(0).cast("long")
+    return F.when(F.size(F.array_distinct(runs)) < F.size(runs), covered).otherwise(0).cast("long")
 
 
 def repeated_lines(text: Column) -> Column:
@@ -93,14 +96,14 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     )
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     ratios = likelihood_ratios(texts, trusted)
-    split = texts.withColumn("words", words_of(F.col("text")))
+    split = texts.withColumn("words", words_of(F.col("text"))).withColumn("runs", run_hashes(F.col("words")))
     score = F.aggregate(ending_pairs(F.col("words")), F.lit(0.0), lambda s, b: s + F.get(ratios, b))
     measured = written(
         split.select(
             "doc_id", F.size("words").cast("long").alias("n_words"),
             F.length(F.translate("text", SPACE, "")).cast("long").alias("word_chars"),
             (F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
-            repeated_lines(F.col("text")).alias("n_dup_lines"), repeated_words(F.col("words")).alias("n_repeat_words"),
+            repeated_lines(F.col("text")).alias("n_dup_lines"), repeated_words(F.col("runs")).alias("n_repeat_words"),
             (score / F.greatest(F.size("words"), F.lit(1))).alias("score"),
         ), JOB,
     )
