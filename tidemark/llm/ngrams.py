@@ -9,9 +9,8 @@ The count tables are partitioned by n-gram hash and joined to the n-grams of
 the documents in three steps. (1) Documents are dealt into blocks of bounded
 size; a block lists its distinct n-grams once, with their counts. (2) Each
 partition of the count tables adds up the counts of all blocks and answers
-every block in the order it asked. (3) The blocks look up their n-grams and sum
-the scores of each document. A very common n-gram is one entry per block, so it
-never gathers rows, and only packed hashes and counts travel.
+every block (:mod:`tidemark.llm.keycounts`). (3) The blocks look up their
+n-grams and sum the scores of each document.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm import keycounts
 from tidemark.sources.tables import written
 
 ORDER = 3
@@ -32,22 +32,12 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 START = np.uint64(1)
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Integers with equal bytes side by side, which compress well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
-
-
-def _from_planes(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
-
-
 def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     x = (a ^ (a >> np.uint64(29))) * MIX + b
     return (x ^ (x >> np.uint64(32))) * MIX
 
 
-def block_ngrams(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
+def block_ngrams(texts: list[str], order: int, bits: int = 64) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the n-grams that end at each place, shape (order + 1, places), and each place's text.
 
     Row 0 is the empty n-gram, whose count is the size of the corpus. Each text
@@ -67,40 +57,21 @@ def block_ngrams(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
         context = np.roll(grams[n - 1], 1)
         context[opening] = 0
         grams[n] = _mixed(context, words_at + np.uint64(n))
-    return grams, text_of
+    return grams >> np.uint64(64 - bits), text_of
 
 
-def _asked(order: int, parts: int):
-    """(part, block, hashes, counts): the distinct n-grams of a block for each partition of the tables."""
-
+def _asked(order: int, parts: int, bits: int):
     def ask(pdf: pd.DataFrame) -> pd.DataFrame:
-        grams, _ = block_ngrams(pdf["text"].tolist(), order)
-        keys, counts = np.unique(grams, return_counts=True)
-        part, rows = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), []
-        cuts = np.concatenate(([0], np.flatnonzero(part[1:] != part[:-1]) + 1, [len(keys)]))
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            if a < b:
-                gaps = np.diff(keys[a:b], prepend=np.uint64(0))
-                rows.append((int(part[a]), int(pdf["block"].iat[0]), _planes(gaps), _planes(counts[a:b].astype(np.uint32))))
-        return pd.DataFrame(rows, columns=["part", "block", "hashes", "counts"])
+        grams, _ = block_ngrams(pdf["text"].tolist(), order, bits)
+        return keycounts.ask(int(pdf["block"].iat[0]), grams.ravel(), parts, bits)
 
     return ask
 
 
-def _answered(pdf: pd.DataFrame) -> pd.DataFrame:
-    """The corpus counts of one partition's n-grams, in each block's own order."""
-    keys = [np.cumsum(_from_planes(x, np.uint64), dtype=np.uint64) for x in pdf["hashes"]]
-    _, place = np.unique(np.concatenate(keys), return_inverse=True)
-    counts = np.concatenate([_from_planes(x, np.uint32) for x in pdf["counts"]])
-    total = np.bincount(place, weights=counts)[place].astype(np.int64)
-    ends = np.cumsum([len(k) for k in keys])[:-1]
-    return pd.DataFrame({"part": pdf["part"], "block": pdf["block"], "totals": [_planes(t) for t in np.split(total, ends)]})
-
-
-def _scored(order: int):
+def _scored(order: int, bits: int):
     def score(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        grams, text_of = block_ngrams(docs["text"].tolist(), order)
-        totals = np.concatenate([_from_planes(x, np.int64) for x in answers.sort_values("part")["totals"]])
+        grams, text_of = block_ngrams(docs["text"].tolist(), order, bits)
+        totals = keycounts.totals(answers)
         _, place = np.unique(grams, return_inverse=True)
         place = place.reshape(grams.shape)
         _, pair, own = np.unique(text_of * len(totals) + place, return_inverse=True, return_counts=True)
@@ -110,7 +81,7 @@ def _scored(order: int):
         for n in range(1, order + 1):
             context = np.concatenate(([1.0], others[n - 1, :-1])) if n > 1 else size
             seen = others[n] > 0
-            value[seen] = np.log(BACKOFF ** (order - n) * others[n, seen] / context[seen])
+            value[seen] = np.log(BACKOFF ** (order - n) * others[n, seen] / np.maximum(context, others[n])[seen])
         first = np.concatenate(([True], text_of[1:] != text_of[:-1]))
         mark = np.zeros(len(text_of), bool)
         for i in range(order - 1):
@@ -131,13 +102,14 @@ def backoff_scores(docs: DataFrame, order: int = ORDER) -> DataFrame:
     repeat an id and a text each count as a document. ``order`` is 2 or more.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    blocks = (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
+    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = size // BLOCK_CHARS + 1
+    # Wide enough that fewer than one n-gram in a million shares its hash with another.
+    bits = min(64, (order * size).bit_length() + 18)
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-    answers = written(
-        dealt.groupBy("block").applyInPandas(_asked(order, blocks), "part long, block long, hashes binary, counts binary")
-        .groupBy("part").applyInPandas(_answered, "part long, block long, totals binary"), JOB,
-    )
+    asked = dealt.groupBy("block").applyInPandas(_asked(order, blocks, bits), keycounts.ASKED)
+    answers = written(keycounts.answers(asked), JOB)
     kind = docs.schema["doc_id"].dataType.simpleString()
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
-        _scored(order), f"doc_id {kind}, n_words long, log_score double, mean_log_score double"
+        _scored(order, bits), f"doc_id {kind}, n_words long, log_score double, mean_log_score double"
     )

@@ -9,6 +9,7 @@ computed once and reused by all words that share it.
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 from collections.abc import Iterator
@@ -104,6 +105,12 @@ class WordViterbi:
         return [np.frombuffer(x, np.int32) for x in self.words.codes([marked_words(t or "") for t in texts])]
 
 
+@functools.cache
+def word_viterbi(model_file: str) -> WordViterbi:
+    """The encoder of this process, kept from task to task."""
+    return WordViterbi(load_pieces(model_file))
+
+
 def marked_words(text: str) -> list[str]:
     """``text`` cut before every run of spaces, with spaces as marks and one mark put first."""
     if not text:
@@ -121,12 +128,12 @@ def decode_ids(ids, names: dict[int, str], byte_values: dict[int, int]) -> str:
     return out[1:]
 
 
-def encode(text: Column, pieces: Pieces) -> Column:
+def encode(text: Column, model_file: str) -> Column:
     """Column of piece ids (array of int); NULL and empty texts give an empty array."""
 
     @F.pandas_udf("array<int>")
     def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        viterbi = WordViterbi(pieces)
+        viterbi = word_viterbi(model_file)
         for texts in batches:
             values = texts.tolist()
             yield pd.Series([x for at in range(0, len(values), 500) for x in viterbi.encode(values[at : at + 500])], dtype=object)
@@ -134,11 +141,12 @@ def encode(text: Column, pieces: Pieces) -> Column:
     return ids_of(text)
 
 
-def decode(ids: Column, pieces: Pieces) -> Column:
+def decode(ids: Column, model_file: str) -> Column:
     """Column of texts from piece ids. A "▁" of the original text comes back as a space."""
 
     @F.pandas_udf("string")
     def text_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        pieces = word_viterbi(model_file).pieces
         names, byte_values = pieces.names, {i: b for b, i in enumerate(pieces.bytes)}
         for many in batches:
             yield many.map(lambda ids: None if ids is None else decode_ids(ids.tolist(), names, byte_values))
@@ -151,7 +159,6 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
 
     ``restored`` tells whether decoding the ids gives the text back.
     """
-    pieces = load_pieces(model_file)
-    coded = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("piece_ids", encode(F.col("text"), pieces))
-    same = decode(F.col("piece_ids"), pieces) == F.translate("text", MARK, " ")
+    coded = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("piece_ids", encode(F.col("text"), model_file))
+    same = decode(F.col("piece_ids"), model_file) == F.translate("text", MARK, " ")
     return coded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", same.alias("restored"))

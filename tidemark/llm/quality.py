@@ -40,12 +40,12 @@ def run_hashes(words: Column, width: int = RUN) -> Column:
 
 def repeated_words(runs: Column, width: int = RUN) -> Column:
     """How many words lie in runs of ``width`` words that occur twice or more in the text, from :func:`run_hashes`."""
-    placed = F.array_sort(F.transform(runs, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    placed = F.sort_array(F.transform(runs, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     neighbours = F.zip_with(
         placed, F.slice(placed, 2, F.size(placed)),
         lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])).otherwise(F.array().cast("array<int>")),
     )
-    starts = F.array_sort(F.array_distinct(F.flatten(neighbours)))
+    starts = F.sort_array(F.array_distinct(F.flatten(neighbours)))
     covered = F.aggregate(
         starts, F.struct(F.lit(-width).alias("last"), F.lit(0).alias("n")),
         lambda s, i: F.struct(i.alias("last"), (s["n"] + F.least(F.lit(width), i - s["last"])).alias("n")),
@@ -56,7 +56,7 @@ def repeated_words(runs: Column, width: int = RUN) -> Column:
 
 def repeated_lines(text: Column) -> Column:
     """How many lines with a word equal an earlier line."""
-    lines = F.filter(F.split(text, "\n", -1), lambda x: F.translate(x, SPACE, "") != "")
+    lines = F.filter(F.split(text, "\n", -1), lambda x: F.btrim(x, F.lit(SPACE)) != "")
     return (F.size(lines) - F.size(F.array_distinct(lines))).cast("long")
 
 
@@ -101,7 +101,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     measured = written(
         split.select(
             "doc_id", F.size("words").cast("long").alias("n_words"),
-            F.length(F.translate("text", SPACE, "")).cast("long").alias("word_chars"),
+            F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
             (F.length("text") - F.length(F.translate("text", "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
             repeated_lines(F.col("text")).alias("n_dup_lines"), repeated_words(F.col("runs")).alias("n_repeat_words"),
             (score / F.greatest(F.size("words"), F.lit(1))).alias("score"),

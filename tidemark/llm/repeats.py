@@ -14,26 +14,27 @@ the period, both fall on a residue of the set. So:
    the full ``length``, and starts with equal names cover the bytes to remove.
 
 Equal texts are searched once. Names are 64-bit polynomial hashes, computed by
-running sums; equal names are never collected, only counted and joined.
+running sums. Blocks of texts ask for the corpus counts of their names (see
+:mod:`tidemark.llm.keycounts`), so equal names are never gathered.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm import keycounts
 from tidemark.sources.tables import written
 
 LENGTH = 400
-# A perfect difference set: every distance modulo 273 is the difference of one pair.
-PERIOD = 273
-COVER = [1, 2, 4, 8, 16, 32, 64, 91, 117, 128, 137, 182, 195, 205, 234, 239, 256]
+# A perfect difference set: every distance modulo 91 is the difference of one pair.
+PERIOD = 91
+COVER = [0, 1, 3, 9, 27, 49, 56, 61, 77, 81]
 PIECE = 1 << 20  # starts of a text that are hashed at once
+BLOCK_BYTES = 4_000_000
 JOB = "repeats"
 
 _BASE = 0x9E3779B97F4A7C15
@@ -59,34 +60,34 @@ def _names_at(text: bytes, starts: np.ndarray, size: int) -> np.ndarray:
     return np.concatenate(out) if out else np.zeros(0, np.int64)
 
 
-def _sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def sampled_names(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """(starts, names) of the suffixes at the cover's positions."""
     size = LENGTH - PERIOD + 1
-    for pdf in batches:
-        for at in range(0, len(pdf), 200):
-            ids, places, names = [], [], []
-            for text_id, text in zip(pdf["text_id"].iloc[at : at + 200], pdf["bytes"].iloc[at : at + 200]):
-                turns = np.arange(0, len(text), PERIOD)
-                starts = (turns[:, None] + np.array(COVER)).ravel()
-                starts = starts[starts <= len(text) - size]
-                places.append(starts)
-                names.append(_names_at(text, starts, size))
-                ids.append(np.full(len(starts), text_id))
-            yield pd.DataFrame({"name": np.concatenate(names), "text_id": np.concatenate(ids), "at": np.concatenate(places)})
-
-
-def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Full names at the starts less than a period before a repeated sampled name."""
-    for pdf in batches:
-        for text_id, text, near in zip(pdf["text_id"], pdf["bytes"], pdf["near"]):
-            last = len(text) - LENGTH
-            change = np.zeros(last + 2, np.int32)
-            np.add.at(change, np.clip(near - PERIOD + 1, 0, last + 1), 1)
-            np.add.at(change, np.clip(near + 1, 0, last + 1), -1)
-            starts = np.flatnonzero(np.cumsum(change[:-1]) > 0)
-            names = _names_at(text, starts, LENGTH)
-            for i in range(0, len(starts), PIECE):
-                part = slice(i, i + PIECE)
-                yield pd.DataFrame({"name": names[part], "text_id": text_id, "at": starts[part]})
+    starts = (np.arange(0, len(text), PERIOD)[:, None] + np.array(COVER)).ravel()
+    starts = starts[starts <= len(text) - size]
+    return starts, _names_at(text, starts, size)
+
+
+def full_names(text: bytes, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(starts, names) of the ``LENGTH`` bytes from each start less than a period before a place in ``near``."""
+    last = len(text) - LENGTH
+    change = np.zeros(last + 2, np.int32)
+    np.add.at(change, np.clip(near - PERIOD + 1, 0, last + 1), 1)
+    np.add.at(change, np.clip(near + 1, 0, last + 1), -1)
+    starts = np.flatnonzero(np.cumsum(change[:-1]) > 0)
+    return starts, _names_at(text, starts, LENGTH)
+
+
+def _joined(found: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    return np.concatenate([names for _, names in found]).view(np.uint64)
+
+
+def _repeated(found: list[tuple[np.ndarray, np.ndarray]], answered: pd.DataFrame) -> list[np.ndarray]:
+    """Of each text's (starts, names) the starts whose name occurs more than once in the corpus."""
+    _, place = np.unique(_joined(found), return_inverse=True)
+    twice = keycounts.totals(answered)[place] > 1
+    ends = np.cumsum([len(starts) for starts, _ in found])[:-1]
+    return [starts[t] for (starts, _), t in zip(found, np.split(twice, ends))]
 
 
 def covered_spans(starts: np.ndarray, size: int, length: int) -> list[tuple[int, int]]:
@@ -109,19 +110,33 @@ def _outcome(text: bytes, spans: list[tuple[int, int]]) -> tuple[int, int, str]:
     return sum(b - a for a, b in spans), len(spans), left.hexdigest()
 
 
-def _outcomes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        for digest, text, copies, starts in zip(pdf["digest"], pdf["bytes"], pdf["copies"], pdf["starts"]):
-            spans = [(0, len(text))] if copies > 1 else covered_spans(starts if starts is not None else np.zeros(0, int), len(text), LENGTH)
-            rows.append((digest, *_outcome(text, spans)))
-        yield pd.DataFrame(rows, columns=["digest", "n_removed", "n_spans", "kept_sha256"])
+def _ask_sampled(parts: int):
+    def ask(texts: pd.DataFrame) -> pd.DataFrame:
+        return keycounts.ask(int(texts["block"].iat[0]), _joined([sampled_names(t) for t in texts["bytes"]]), parts)
 
+    return ask
 
-def _repeated(names: DataFrame) -> DataFrame:
-    """(text_id, at) of the rows whose name occurs more than once."""
-    twice = written(names.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("name"), JOB)
-    return names.join(twice, "name", "left_semi").select("text_id", "at")
+
+def _full_names_of(texts: pd.DataFrame, sampled: pd.DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+    near = _repeated([sampled_names(t) for t in texts["bytes"]], sampled)
+    return [full_names(t, n) for t, n in zip(texts["bytes"], near)]
+
+
+def _ask_full(parts: int):
+    def ask(texts: pd.DataFrame, sampled: pd.DataFrame) -> pd.DataFrame:
+        return keycounts.ask(int(texts["block"].iat[0]), _joined(_full_names_of(texts, sampled)), parts)
+
+    return ask
+
+
+def _outcomes(texts: pd.DataFrame, answered: pd.DataFrame) -> pd.DataFrame:
+    starts = _repeated(_full_names_of(texts, answered[~answered["full"]]), answered[answered["full"]])
+    rows = []
+    for digest, text, copies, at in zip(texts["digest"], texts["bytes"], texts["copies"], starts):
+        spans = [(0, len(text))] if copies > 1 else covered_spans(at, len(text), LENGTH)
+        if spans:
+            rows.append((digest, *_outcome(text, spans)))
+    return pd.DataFrame(rows, columns=["digest", "n_removed", "n_spans", "kept_sha256"])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -133,20 +148,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("bytes")).withColumn("digest", F.unhex(F.sha2("bytes", 256)))
     long = keyed.where(F.octet_length("bytes") >= LENGTH)
-    texts = written(
-        long.groupBy("digest").agg(F.first("bytes").alias("bytes"), F.count(F.lit(1)).alias("copies"))
-        .withColumn("text_id", F.monotonically_increasing_id()), JOB,
-    )
-    where = "name long, text_id long, at int"
-    near = _repeated(texts.select("text_id", "bytes").mapInPandas(_sampled, where)).groupBy("text_id").agg(F.collect_list("at").alias("near"))
-    near = written(near, JOB)
-    full = texts.select("text_id", "bytes").join(near, "text_id").mapInPandas(_candidates, where)
-    full = written(full, JOB)
-    starts = written(_repeated(full).groupBy("text_id").agg(F.collect_list("at").alias("starts")), JOB)
+    distinct = long.groupBy("digest").agg(F.first("bytes").alias("bytes"), F.count(F.lit(1)).alias("copies"))
+    texts = written(distinct, JOB)
+    blocks = (texts.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0) // BLOCK_BYTES + 1
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(blocks)))
+    needed = dealt.select("block", "bytes")
+    sampled = written(keycounts.answers(needed.groupBy("block").applyInPandas(_ask_sampled(blocks), keycounts.ASKED)), JOB)
+    asked = needed.groupBy("block").cogroup(sampled.groupBy("block")).applyInPandas(_ask_full(blocks), keycounts.ASKED)
+    full = written(keycounts.answers(asked), JOB)
+    both = sampled.withColumn("full", F.lit(False)).unionByName(full.withColumn("full", F.lit(True)))
     outcomes = written(
-        texts.join(starts, "text_id", "left").select("digest", "bytes", "copies", "starts")
-        .where("copies > 1 OR starts IS NOT NULL")
-        .mapInPandas(_outcomes, "digest binary, n_removed long, n_spans long, kept_sha256 string"), JOB,
+        dealt.groupBy("block").cogroup(both.groupBy("block"))
+        .applyInPandas(_outcomes, "digest binary, n_removed long, n_spans long, kept_sha256 string"), JOB,
     )
     sizes = keyed.select("doc_id", F.octet_length("bytes").cast("long").alias("n_bytes"), "digest")
     return sizes.join(outcomes, "digest", "left").select(

@@ -19,6 +19,7 @@ Control bytes stand apart from the data, so a block decodes with table lookups.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import zlib
@@ -71,6 +72,12 @@ class WordEncoder:
         return self.words.codes(split)
 
 
+@functools.cache
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of this process, kept from task to task."""
+    return WordEncoder(tokenizer_file)
+
+
 def pack(doc_ids: list[int | None], encoded: list[np.ndarray]) -> bytes:
     """One block of documents."""
     ids = np.concatenate(encoded)
@@ -118,7 +125,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, doc_ids, encoded, size = WordEncoder(tokenizer_file), [], [], 0
+        encoder, doc_ids, encoded, size = word_encoder(tokenizer_file), [], [], 0
         for pdf in batches:
             for at in range(0, len(pdf), 500):
                 part = pdf.iloc[at : at + 500]

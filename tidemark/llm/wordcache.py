@@ -12,7 +12,7 @@ class WordCache:
     asked for again move back. Frequent words so stay, rare ones go.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], size: int = 300_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], size: int = 400_000):
         self.encode, self.size = encode, size
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
