@@ -62,7 +62,7 @@ class WordViterbi:
     """Ids of marked words, with a bounded cache of words seen."""
 
     def __init__(self, pieces: Pieces):
-        self.pieces, self.words = pieces, WordCache(self._segment)
+        self.pieces, self.words = pieces, WordCache(self._segment, 150_000)
         self.unknown = min(pieces.scores.values(), default=0.0) - UNKNOWN_PENALTY
         # Every ending of a piece, so that a search backwards knows when to stop.
         self.endings = {p[i:]: -math.inf for p in pieces.ids for i in range(len(p))} | pieces.scores

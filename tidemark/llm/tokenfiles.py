@@ -31,8 +31,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.wordcache import WordCache
-from tidemark.sources.tables import run_folder
+from tidemark.sources.tables import run_folder, written
 
+JOB = "tokens"
 END_ID = 2
 BLOCK_TOKENS = 1 << 21
 LENGTHS = np.array([[(c >> 2 * i & 3) + 1 for i in range(4)] for c in range(256)], np.uint8)
@@ -81,21 +82,21 @@ def word_encoder(tokenizer_file: str) -> WordEncoder:
 def pack(doc_ids: list[int | None], encoded: list[np.ndarray]) -> bytes:
     """One block of documents."""
     ids = np.concatenate(encoded)
-    used, place, count = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-count, kind="stable")
-    rank = np.empty(len(used), "<u4")
-    rank[order] = np.arange(len(used))
-    ranks = rank[place]
+    count = np.bincount(ids)
+    order = np.argsort(-count, kind="stable")[: np.count_nonzero(count)]
+    rank = np.zeros(len(count), "<u4")
+    rank[order] = np.arange(len(order))
+    ranks = rank[ids]
     size = (1 + (ranks > 0xFF) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)).astype(np.uint8)
     data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) < size[:, None]]
     codes = np.concatenate((size - 1, np.zeros(-len(ids) % 4, np.uint8))).reshape(-1, 4)
     control = (codes << np.array([0, 2, 4, 6], np.uint8)).sum(1, dtype=np.uint8)
     return b"".join([
-        np.array([len(doc_ids), len(ids), len(used), len(data)], "<u4").tobytes(),
+        np.array([len(doc_ids), len(ids), len(order), len(data)], "<u4").tobytes(),
         np.array([d if d is not None else 0 for d in doc_ids], "<i8").tobytes(),
         bytes(d is None for d in doc_ids),
         np.array([len(e) for e in encoded], "<u4").tobytes(),
-        used[order].astype("<u4").tobytes(), control.tobytes(), data.tobytes(),
+        order.astype("<u4").tobytes(), control.tobytes(), data.tobytes(),
     ])
 
 
@@ -165,7 +166,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 yield out.astype({"doc_id": "Int64"})
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("path", "content")
-    rows = files.mapInPandas(decoded, "path string, doc_id long, before long, n_tokens long, ids_crc32 long")
+    rows = written(files.mapInPandas(decoded, "path string, doc_id long, before long, n_tokens long, ids_crc32 long"), JOB)
     # One row a file goes through a single task here, never documents.
     totals = rows.groupBy("path").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("n"))
     earlier = Window.orderBy(F.col("first").asc_nulls_first(), "path").rowsBetween(Window.unboundedPreceding, -1)
@@ -177,6 +178,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_file_index(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Write ``docs`` to token files in this run's shared folder and read them back."""
-    folder = run_folder(docs.sparkSession, "tokens")
+    folder = run_folder(docs.sparkSession, JOB)
     write_token_files(docs, tokenizer_file, folder)
     return read_token_files(docs.sparkSession, folder)
