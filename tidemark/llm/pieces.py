@@ -9,7 +9,6 @@ computed once and reused by all words that share it.
 
 from __future__ import annotations
 
-import functools
 import math
 import re
 from collections.abc import Iterator
@@ -18,13 +17,14 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import sentencepiece
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.wordcache import WordCache
 
 MARK = "▁"
 MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+ROWS = 200  # documents that are coded at once
 UNKNOWN_PENALTY = 10.0
 
 
@@ -105,12 +105,6 @@ class WordViterbi:
         return [np.frombuffer(x, np.int32) for x in self.words.codes([marked_words(t or "") for t in texts])]
 
 
-@functools.cache
-def word_viterbi(model_file: str) -> WordViterbi:
-    """The encoder of this process, kept from task to task."""
-    return WordViterbi(load_pieces(model_file))
-
-
 def marked_words(text: str) -> list[str]:
     """``text`` cut before every run of spaces, with spaces as marks and one mark put first."""
     if not text:
@@ -128,37 +122,39 @@ def decode_ids(ids, names: dict[int, str], byte_values: dict[int, int]) -> str:
     return out[1:]
 
 
-def encode(text: Column, model_file: str) -> Column:
-    """Column of piece ids (array of int); NULL and empty texts give an empty array."""
+def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
+    """(doc_id, n_pieces, piece_ids, restored) for every row of ``docs`` (doc_id, text).
+
+    NULL and empty texts have no pieces. ``restored`` tells whether decoding the
+    ids gives the text back; a "▁" of the original comes back as a space.
+    """
 
-    @F.pandas_udf("array<int>")
-    def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        viterbi = word_viterbi(model_file)
-        for texts in batches:
-            values = texts.tolist()
-            yield pd.Series([x for at in range(0, len(values), 500) for x in viterbi.encode(values[at : at + 500])], dtype=object)
+    def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        viterbi = WordViterbi(load_pieces(model_file))
+        names, byte_values = viterbi.pieces.names, {i: b for b, i in enumerate(viterbi.pieces.bytes)}
+        for pdf in batches:
+            for at in range(0, len(pdf), ROWS):
+                part = pdf.iloc[at : at + ROWS]
+                ids = viterbi.encode(part["text"].tolist())
+                yield pd.DataFrame({
+                    "doc_id": part["doc_id"].tolist(), "n_pieces": [len(x) for x in ids], "piece_ids": ids,
+                    "restored": [decode_ids(x.tolist(), names, byte_values) == t.replace(MARK, " ") for x, t in zip(ids, part["text"])],
+                })
 
-    return ids_of(text)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
+        coded, f"doc_id {kind}, n_pieces long, piece_ids array<int>, restored boolean"
+    )
 
 
-def decode(ids: Column, model_file: str) -> Column:
-    """Column of texts from piece ids. A "▁" of the original text comes back as a space."""
+def decode_documents(coded: DataFrame, model_file: str) -> DataFrame:
+    """(doc_id, text) from (doc_id, piece_ids); NULL ids give a NULL text."""
 
     @F.pandas_udf("string")
     def text_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = word_viterbi(model_file).pieces
+        pieces = load_pieces(model_file)
         names, byte_values = pieces.names, {i: b for b, i in enumerate(pieces.bytes)}
         for many in batches:
-            yield many.map(lambda ids: None if ids is None else decode_ids(ids.tolist(), names, byte_values))
+            yield pd.Series([None if x is None else decode_ids(x.tolist(), names, byte_values) for x in many], dtype=object)
 
-    return text_of(ids)
-
-
-def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
-    """(doc_id, n_pieces, piece_ids, restored) for every row of ``docs`` (doc_id, text).
-
-    ``restored`` tells whether decoding the ids gives the text back.
-    """
-    coded = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("piece_ids", encode(F.col("text"), model_file))
-    same = decode(F.col("piece_ids"), model_file) == F.translate("text", MARK, " ")
-    return coded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", same.alias("restored"))
+    return coded.select("doc_id", text_of(coded["piece_ids"]).alias("text"))
