@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 )
 
 # A decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]*)$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 _DECIMAL_PARTS_PATTERN = r"^([+-]?)([0-9]*)"
 
 
@@ -50,7 +50,8 @@ def lenient_cast(col: Column | str, to: DataType | str, source: DataType | None
         return c.try_cast(target)
     text = c if isinstance(source, StringType) else c.cast("string")
     if target != "int":
-        return text.try_cast(target)
+        # A type suffix as in "1.5d" is no part of a number.
+        return F.when(~text.rlike(r"[0-9.][dDfF]\s*\z"), text.try_cast(target))
     trimmed = F.trim(text)
     sign = F.regexp_extract(trimmed, _DECIMAL_PARTS_PATTERN, 1)
     digits = F.regexp_extract(trimmed, _DECIMAL_PARTS_PATTERN, 2)

@@ -14,8 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType, TimestampNTZType, TimestampType
 
-# Accepted shapes: yyyy-m[m], or yyyy-m[m]-d[d] optionally followed by " ..." or "T...".
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?$"
+# Accepted shapes: yyyy-m[m], or yyyy-m[m]-d[d] optionally followed by " " or "T" and a time with or without a zone.
+_TIME = r"[0-9]{1,2}(:[0-9]{1,2}){0,2}(\.[0-9]*)?( ?(Z|UTC|[+-][0-9]{1,2}(:?[0-9]{2})?))?"
+DATE_TEXT_PATTERN = rf"^[0-9]{{4}}-[0-9]{{1,2}}(-[0-9]{{1,2}}([ T]({_TIME})?)?)?\z"
 
 
 def parse_date(col: Column | str, dtype: DataType | None = None) -> Column:

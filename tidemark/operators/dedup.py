@@ -19,7 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, DecimalType, IntegralType, NumericType, TimestampNTZType, TimestampType
 
 _ORDER = "_order"
 _FAR_NTZ = "9999-12-31 00:00:00"
@@ -36,6 +36,10 @@ def _descending_value(df: DataFrame, name: str) -> Column:
     if isinstance(dtype, TimestampNTZType):
         # Microseconds from the value to a fixed far instant: zone-free and strictly decreasing.
         return F.timestamp_diff("MICROSECOND", c, F.lit(_FAR_NTZ).cast("timestamp_ntz"))
+    if isinstance(dtype, IntegralType):
+        return F.bitwise_not(c)
+    if isinstance(dtype, DecimalType):
+        return -c
     if isinstance(dtype, NumericType):
         return -c.cast("double")
     raise TypeError(f"cannot order column {name!r} of type {dtype} descending")

@@ -24,9 +24,9 @@ from tidemark.functions.rules import (
 from tidemark.operators.cleaning import RuleSet
 
 # Identity numbers: three digits, two digits, four digits, joined by hyphens.
-SSN_PATTERN = r"^\d{3}-\d{2}-\d{4}$"
+SSN_PATTERN = r"^\d{3}-\d{2}-\d{4}\z"
 # Payment behaviour junk: made only of digits and the characters !@#$%^&*.
-BEHAVIOUR_JUNK_PATTERN = r"^[!@#\$%\^&\*\d]+$"
+BEHAVIOUR_JUNK_PATTERN = r"^[!@#\$%\^&\*\d]+\z"
 # Placeholders that mean "not known".
 OCCUPATION_PLACEHOLDER = "_______"
 CREDIT_MIX_PLACEHOLDER = "_"

@@ -220,6 +220,8 @@ def monthly_overdue(stream: DataFrame, tables: MonthlyOverdueTables, checkpoint:
 def read_monthly_overdue(spark: SparkSession, tables: MonthlyOverdueTables, raw_columns: list[str]) -> DataFrame:
     """Per snapshot month: loans, overdue rows and arrears of the counted rows, and late rows dropped."""
     kept = tables.landed(raw_columns).read(spark)
+    if kept is None:  # every row so far came late
+        kept = spark.createDataFrame([], f"month date, {raw_name('loan_id')} string, overdue double")
     totals = kept.groupBy("month").agg(
         F.countDistinct(raw_name("loan_id")).alias("loans"),
         F.count_if(F.col("overdue") > 0).alias("overdue_rows"),
