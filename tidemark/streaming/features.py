@@ -3,33 +3,25 @@
 The ledger and the three snapshot feeds arrive as one stream (their union by
 column name, tagged with the feed). Each micro-batch
 
-1. finds the customers whose features may change: those with rows in the
-   batch, plus the customers of ledger survivors that the batch's rows may
-   replace (read from the touched loan buckets of the ledger state only);
-2. merges every feed's rows into that feed's keyed silver state (survivor
-   order by raw key, as in the batch silver layer; idempotent);
-3. updates the applications index, the installment-0 survivors of the ledger
-   keyed by raw key and bucketed by customer: for the touched customer
-   buckets, entries of the batch's raw keys are replaced by their new
-   survivors;
-4. recomputes the feature rows of every customer in the touched customer
-   buckets with the batch as-of plan (spine from the index, snapshots from the
-   touched buckets of the snapshot states) and writes them over those buckets
-   of the feature table.
+1. writes every feed's rows to that feed's keyed silver state (survivor order by
+   raw key, as in the batch silver layer);
+2. finds the customers whose features may change: those with rows in the
+   micro-batch, plus those who held the replaced ledger rows in the state before
+   it, which a second run of the micro-batch finds unchanged;
+3. notes the application (customer and start date) of each raw ledger key it
+   touched in a narrow index;
+4. computes the feature rows of these customers again with the batch as-of plan.
 
 A late snapshot therefore revises exactly the applications whose choice it
 changes, and a corrected row replaces the earlier one under the silver rules.
-Every read is limited to touched buckets, so the cost of a micro-batch follows
-the batch, not the size of the tables. Each written bucket of the index and of
-the feature table also holds one marker row without a customer, so a bucket
-whose last row disappears is still rewritten; readers drop markers.
+The rows of a customer are stored together, so that the newest micro-batch
+replaces all of them, also when none is left.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,10 +29,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.operators.cleaning import rule_expressions
 from tidemark.plans import rules
 from tidemark.plans.features import KEY, feature_store_of
+from tidemark.sources.tables import checkpointed
 from tidemark.streaming.jobs import _trigger
-from tidemark.streaming.ledger import RAW_PREFIX, paired_ledger, raw_name, silver_ledger_table, silver_view
-from tidemark.streaming.state import BUCKET, KeyedTable, bucket_of, write_buckets
-from tidemark.sources.tables import shared_root
+from tidemark.streaming.ledger import (
+    LEDGER_KEYS, RAW_PREFIX, paired_ledger, raw_keys, raw_name, silver_ledger_table, silver_view,
+)
+from tidemark.streaming.state import KeyedTable, matching
 
 SOURCE = "_feed"
 FEEDS = ("loans", "clickstream", "attributes", "financials")
@@ -49,22 +43,22 @@ FEEDS = ("loans", "clickstream", "attributes", "financials")
 @dataclass(frozen=True)
 class FeatureRefreshTables:
     root: str
-    buckets: int = 64
 
     def state(self, feed: str, raw_columns: list[str]) -> KeyedTable:
         if feed == "loans":
-            return silver_ledger_table(f"{self.root}/silver_loans", raw_columns, self.buckets)
+            return silver_ledger_table(f"{self.root}/silver_loans", raw_columns)
         keys = (raw_name(KEY), raw_name("snapshot_date"))
         others = tuple(raw_name(c) for c in raw_columns if c not in (KEY, "snapshot_date"))
-        return KeyedTable(f"{self.root}/silver_{feed}", keys, raw_name(KEY), others, buckets=self.buckets)
+        return KeyedTable(f"{self.root}/silver_{feed}", keys, others)
 
     @property
-    def features(self) -> str:
-        return f"{self.root}/feature_store"
+    def applications(self) -> KeyedTable:
+        """The customer and start date of every raw ledger key (start date NULL where it is no application)."""
+        return KeyedTable(f"{self.root}/applications", tuple(map(raw_name, LEDGER_KEYS)), newest=True)
 
     @property
-    def applications(self) -> str:
-        return f"{self.root}/applications_index"
+    def features(self) -> KeyedTable:
+        return KeyedTable(f"{self.root}/feature_store", keys=(KEY,), newest=True)
 
 
 def _paired(feed: str, raw: DataFrame) -> DataFrame:
@@ -83,106 +77,52 @@ def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _silver_state(spark: SparkSession, table: KeyedTable, buckets: list[int] | None,
-                  feed: str, raw_schema) -> DataFrame:
-    state = table.read(spark)
-    if state is None:
-        return silver_view(_paired(feed, spark.createDataFrame([], raw_schema)))
-    if buckets is not None:
-        state = state.where(F.col(BUCKET).isin(buckets))
-    return silver_view(state)
-
-
-def _buckets(df: DataFrame, column: str, n: int) -> list[int]:
-    """The distinct hash buckets of ``column`` in ``df`` (at most ``n`` integers)."""
-    return sorted(r[0] for r in df.select(bucket_of(column, n).alias("b")).distinct().collect() if r[0] is not None)
-
-
-def _by_key(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Semi or anti join on raw keys, where NULL equals NULL as in the dedup."""
-    r = right.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-    cond = [left[k].eqNullSafe(r[f"_k_{k}"]) for k in keys]
-    return left.join(r, cond, how)
-
-
-def _markers(spark: SparkSession, buckets: list[int]) -> DataFrame:
-    return spark.createDataFrame([(b,) for b in buckets], f"{BUCKET} int")
-
-
-def _update_index(spark: SparkSession, path: str, ledger: KeyedTable, raw_keys: DataFrame,
-                  loan_buckets: list[int], touched: list[int], n: int) -> DataFrame:
-    """Rewrite the touched customer buckets of the applications index and return them.
-
-    Entries whose raw key is in the batch are dropped and the batch keys' new
-    survivors at installment 0 are added; both reads are pruned to buckets.
-    """
-    keys = list(ledger.keys)
-    entry = [*keys, KEY, "loan_start_date"]
-    fresh = spark.createDataFrame([], f"{keys[0]} string, {keys[1]} string, {KEY} string, loan_start_date date")
-    if loan_buckets:
-        state = ledger.read(spark).where(F.col(BUCKET).isin(loan_buckets))
-        fresh = _by_key(state, raw_keys, keys, "left_semi").where(F.col("installment_num") == 0).select(*entry)
-    try:
-        old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched) & F.col(KEY).isNotNull())
-        kept = _by_key(old.select(*entry), raw_keys, keys, "left_anti")
-    except AnalysisException:
-        kept = fresh.limit(0)
-    rows = kept.unionByName(fresh).withColumn(BUCKET, bucket_of(KEY, n))
-    out = rows.unionByName(_markers(spark, touched), allowMissingColumns=True).checkpoint()
-    write_buckets(out, path)
-    return out.where(F.col(KEY).isNotNull())
-
-
 def feature_refresh(streams: dict[str, DataFrame], tables: FeatureRefreshTables, checkpoint: str,
                     available_now: bool = True) -> StreamingQuery:
     """Keep the feature store current as ledger and snapshot rows stream in."""
     columns = {feed: s.columns for feed, s in streams.items()}
-    schemas = {feed: s.schema for feed, s in streams.items()}
     states = {feed: tables.state(feed, cols) for feed, cols in columns.items()}
-    n = tables.buckets
 
     def update(batch: DataFrame, epoch: int) -> None:
-        # The micro-batch feeds six reads below; keep it for the call instead of re-reading the source.
+        # The micro-batch feeds several reads below; keep it for the call instead of re-reading the source.
         batch.persist()
         try:
-            refresh(batch)
+            refresh(batch, epoch)
         finally:
             batch.unpersist()
 
-    def refresh(batch: DataFrame) -> None:
+    def refresh(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        shared_root(spark)
-        ledger = states["loans"]
-        raw_keys = batch.where(F.col(SOURCE) == "loans").select(
-            F.col("loan_id").alias(raw_name("loan_id")), F.col("snapshot_date").alias(raw_name("snapshot_date"))
-        ).distinct()
-        loan_buckets = _buckets(raw_keys, raw_name("loan_id"), n)
+        for feed, cols in columns.items():
+            states[feed].write(_paired(feed, batch.where(F.col(SOURCE) == feed).select(*cols)), epoch)
+        loan_rows = raw_keys(batch.where(F.col(SOURCE) == "loans"), *LEDGER_KEYS)
         customers = batch.select(KEY)
-        stored = ledger.read(spark)
-        if stored is not None and loan_buckets:
-            replaced = _by_key(stored.where(F.col(BUCKET).isin(loan_buckets)), raw_keys, list(ledger.keys), "left_semi")
+        replaced = states["loans"].read(spark, epoch - 1, loan_rows)
+        if replaced is not None:
             customers = customers.unionByName(replaced.select(KEY))
-        touched = _buckets(customers, KEY, n)
-        for feed, cols in columns.items():
-            states[feed].merge(_paired(feed, batch.where(F.col(SOURCE) == feed).select(*cols)))
-        if not touched:
-            return
-        index = _update_index(spark, tables.applications, ledger, raw_keys, loan_buckets, touched, n)
-        spine = (index.where(F.col(KEY).isNotNull() & F.col("loan_start_date").isNotNull())
-                 .select(KEY, F.col("loan_start_date").alias("application_date")).distinct())
-        snaps = {feed: _silver_state(spark, states[feed], touched, feed, schemas[feed])
-                 for feed in FEEDS if feed != "loans"}
-        rows = feature_store_of(spine, snaps["clickstream"], snaps["attributes"], snaps["financials"])
-        out = rows.withColumn(BUCKET, bucket_of(KEY, n)).unionByName(_markers(spark, touched), allowMissingColumns=True)
-        write_buckets(out.checkpoint(), tables.features)
+        customers = checkpointed(customers.where(F.col(KEY).isNotNull()).distinct())
+
+        start = F.when(F.col("installment_num") == 0, F.col("loan_start_date")).alias("application_date")
+        ledger = states["loans"].read(spark, epoch, loan_rows)
+        tables.applications.write(ledger.select(*map(raw_name, LEDGER_KEYS), KEY, start), epoch)
+        spine = matching(tables.applications.read(spark, epoch), customers).where(
+            F.col("application_date").isNotNull()
+        ).select(KEY, "application_date").distinct()
+
+        wanted = customers.select(F.col(KEY).alias(raw_name(KEY)))
+        snaps = [silver_view(states[feed].read(spark, epoch, wanted)) for feed in FEEDS if feed != "loans"]
+        rows = feature_store_of(spine, *snaps)
+        fields = [c for c in rows.columns if c != KEY]
+        stored = rows.groupBy(KEY).agg(F.collect_list(F.struct(*fields)).alias("applications"))
+        tables.features.write(customers.join(stored, KEY, "left"), epoch)
 
     writer = tagged_union(streams).writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
 def read_features(spark: SparkSession, tables: FeatureRefreshTables) -> DataFrame:
-    """The current feature store (markers dropped)."""
-    return spark.read.parquet(tables.features).where(F.col(KEY).isNotNull()).drop(BUCKET)
+    """The current feature store."""
+    return tables.features.read(spark).select(KEY, F.inline("applications"))
 
 
 __all__ = ["FEEDS", "FeatureRefreshTables", "RAW_PREFIX", "feature_refresh", "read_features", "tagged_union"]

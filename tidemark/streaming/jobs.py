@@ -4,13 +4,14 @@ Every job reads a stream of raw rows (any streaming DataFrame, e.g. a Parquet
 landing folder read with ``spark.readStream``) and writes with a checkpoint
 location, so a stopped job resumes where it left off. Exactly-once results
 come from the sinks: the Parquet file sink commits each micro-batch once, and
-``foreachBatch`` sinks only do idempotent merges into keyed tables
-(:mod:`tidemark.streaming.state`), so a micro-batch replayed after a failure
-changes nothing.
-
-Derived tables (labels, alerts) are recomputed for the hash buckets of
-``loan_id`` that a micro-batch touches, from the silver ledger state, so a
-corrected or late row revises exactly the loans it belongs to.
+``foreachBatch`` sinks write every micro-batch to its own folder of a keyed table
+(:mod:`tidemark.streaming.state`), so a micro-batch that runs again after a stop
+replaces its own rows only.
+
+Derived tables (labels, alerts) are computed again for the loans of a
+micro-batch, from the silver ledger as of that micro-batch, so a corrected or
+late row revises exactly the loans it belongs to. Each job keeps its own ledger,
+because batch numbers count within one checkpoint.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from tidemark.functions.dates import month_start, parse_date
 from tidemark.operators.cleaning import fill_nulls_by_prefix
 from tidemark.operators.dedup import first_per_key
 from tidemark.plans.labels import AMOUNT_SHARE, OVERDUE_ROWS, SUMMARY_KEYS, default_flag, summarize_loans
-from tidemark.streaming.ledger import merge_raw_ledger, raw_name, read_silver, silver_ledger_table
-from tidemark.streaming.state import BUCKET, KeyedTable, replace_buckets, write_buckets
+from tidemark.streaming.ledger import merge_raw_ledger, raw_keys, raw_name, read_silver, silver_ledger_table
+from tidemark.streaming.state import KeyedTable
 
 # A ledger row is dropped from the monthly arrears totals when it lands this many
 # days or more after the end of its snapshot month.
@@ -58,18 +59,18 @@ class LedgerTables:
     """Where the ledger jobs keep their tables."""
 
     root: str
-    buckets: int = 64
 
-    def silver(self, raw_columns: list[str]) -> KeyedTable:
-        return silver_ledger_table(f"{self.root}/silver_loans", raw_columns, self.buckets)
+    def silver(self, raw_columns: list[str], job: str = "silver") -> KeyedTable:
+        """The silver ledger that ``job`` keeps."""
+        return silver_ledger_table(f"{self.root}/{job}_loans", raw_columns)
 
     @property
-    def labels(self) -> str:
-        return f"{self.root}/loan_labels"
+    def labels(self) -> KeyedTable:
+        return KeyedTable(f"{self.root}/loan_labels", keys=("loan_id",), newest=True)
 
     @property
-    def alerts(self) -> str:
-        return f"{self.root}/default_alerts"
+    def alerts(self) -> KeyedTable:
+        return KeyedTable(f"{self.root}/default_alerts", keys=("loan_id",), newest=True)
 
 
 def silver_loans(stream: DataFrame, tables: LedgerTables, checkpoint: str,
@@ -78,7 +79,7 @@ def silver_loans(stream: DataFrame, tables: LedgerTables, checkpoint: str,
     table = tables.silver(stream.columns)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        merge_raw_ledger(batch, table)
+        merge_raw_ledger(batch, table, epoch)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
@@ -96,15 +97,15 @@ def label_groups(silver: DataFrame) -> DataFrame:
 def label_updates(stream: DataFrame, tables: LedgerTables, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
     """Maintain each loan's default status: merge the batch into the silver ledger,
-    then recompute the label groups of the touched loan buckets."""
-    table = tables.silver(stream.columns)
+    then recompute the label groups of the batch's loans."""
+    table = tables.silver(stream.columns, "label")
 
     def update(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        touched = merge_raw_ledger(batch, table)
-        if touched:
-            groups = label_groups(read_silver(spark, table, touched))
-            replace_buckets(spark, groups, tables.labels, "loan_id", table.buckets, touched)
+        merge_raw_ledger(batch, table, epoch)
+        groups = label_groups(read_silver(batch.sparkSession, table, epoch, raw_keys(batch, "loan_id")))
+        # The groups of a loan are stored together, so that the newest batch replaces all of them.
+        fields = [c for c in groups.columns if c != "loan_id"]
+        tables.labels.write(groups.groupBy("loan_id").agg(F.collect_list(F.struct(*fields)).alias("groups")), epoch)
 
     writer = stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
@@ -144,27 +145,23 @@ def default_alerts(stream: DataFrame, tables: LedgerTables, checkpoint: str,
                    available_now: bool = True) -> StreamingQuery:
     """Keep one alert per loan at its first snapshot meeting the default rule; a
     late row that moves an alert earlier replaces it."""
-    table = tables.silver(stream.columns)
+    table = tables.silver(stream.columns, "alert")
 
     def update(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        touched = merge_raw_ledger(batch, table)
-        if touched:
-            alerts = first_alerts(read_silver(spark, table, touched))
-            replace_buckets(spark, alerts, tables.alerts, "loan_id", table.buckets, touched)
+        merge_raw_ledger(batch, table, epoch)
+        loans = read_silver(batch.sparkSession, table, epoch, raw_keys(batch, "loan_id"))
+        tables.alerts.write(first_alerts(loans), epoch)
 
     writer = stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
 def read_alerts(spark: SparkSession, tables: LedgerTables) -> DataFrame:
-    return spark.read.parquet(tables.alerts).where(F.col("alert_date").isNotNull()).select(
-        "loan_id", "alert_date", "trigger"
-    )
+    return tables.alerts.read(spark).where(F.col("alert_date").isNotNull()).select("loan_id", "alert_date", "trigger")
 
 
 def read_labels(spark: SparkSession, tables: LedgerTables) -> DataFrame:
-    return spark.read.parquet(tables.labels).drop(BUCKET)
+    return tables.labels.read(spark).select("loan_id", F.inline("groups"))
 
 
 # ---- monthly arrears with a lateness limit ------------------------------------------------
@@ -173,7 +170,6 @@ def read_labels(spark: SparkSession, tables: LedgerTables) -> DataFrame:
 @dataclass(frozen=True)
 class MonthlyOverdueTables:
     root: str
-    buckets: int = 64
 
     def landed(self, raw_columns: list[str]) -> KeyedTable:
         """First-landed row per raw key among rows that were on time."""
@@ -181,9 +177,7 @@ class MonthlyOverdueTables:
         return KeyedTable(
             path=f"{self.root}/first_landed",
             keys=(raw_name("loan_id"), raw_name("snapshot_date")),
-            bucket_by=raw_name("loan_id"),
             ascending=(raw_name("load_ts"), *others),
-            buckets=self.buckets,
         )
 
     @property
@@ -211,7 +205,7 @@ def monthly_overdue(stream: DataFrame, tables: MonthlyOverdueTables, checkpoint:
         late = rows.where("_late").groupBy("month").agg(F.count(F.lit(1)).alias("late_rows"))
         (late.withColumn("epoch", F.lit(epoch)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(tables.late))
-        landed.merge(rows.where(~F.col("_late")).drop("_late"))
+        landed.write(rows.where(~F.col("_late")).drop("_late"), epoch)
 
     writer = stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
@@ -245,16 +239,15 @@ def read_monthly_overdue(spark: SparkSession, tables: MonthlyOverdueTables, raw_
 # ---- latest clickstream snapshot per customer ---------------------------------------------
 
 
-def latest_clickstream_table(root: str, columns: list[str], buckets: int = 64) -> KeyedTable:
+def latest_clickstream_table(root: str, columns: list[str]) -> KeyedTable:
     others = tuple(c for c in columns if c not in ("Customer_ID", "snapshot_date", "load_ts"))
     return KeyedTable(
-        path=f"{root}/latest_clickstream", keys=("Customer_ID",), bucket_by="Customer_ID",
-        descending=("snapshot_date", "load_ts"), ascending=others, buckets=buckets,
+        path=f"{root}/latest_clickstream", keys=("Customer_ID",),
+        descending=("snapshot_date", "load_ts"), ascending=others,
     )
 
 
-def latest_clickstream(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True,
-                       buckets: int = 64) -> StreamingQuery:
+def latest_clickstream(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Latest clickstream snapshot per customer (ties: later load time, then the
     other columns ascending). A streaming aggregation keeps one state row per
     customer in the checkpointed state store; each micro-batch's changed rows are
@@ -263,11 +256,11 @@ def latest_clickstream(stream: DataFrame, root: str, checkpoint: str, available_
     parsed = fill_nulls_by_prefix(stream.withColumn("snapshot_date", snap), "fe_", 0).where(
         F.col("snapshot_date").isNotNull()
     )
-    table = latest_clickstream_table(root, parsed.columns, buckets)
+    table = latest_clickstream_table(root, parsed.columns)
     latest = first_per_key(parsed, ["Customer_ID"], table.ascending, table.descending)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        table.merge(batch)
+        table.write(batch, epoch)
 
     writer = (latest.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
@@ -275,7 +268,7 @@ def latest_clickstream(stream: DataFrame, root: str, checkpoint: str, available_
 
 
 def read_latest_clickstream(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(f"{root}/latest_clickstream").select(*columns)
+    return latest_clickstream_table(root, columns).read(spark).select(*columns)
 
 
 __all__ = [
@@ -294,5 +287,4 @@ __all__ = [
     "read_latest_clickstream",
     "read_monthly_overdue",
     "silver_loans",
-    "write_buckets",
 ]

@@ -1,13 +1,11 @@
 """Incremental silver ledger: raw rows merged by raw key in survivor order.
 
 The state table holds, per raw key (loan_id, snapshot_date text), the raw
-survivor (columns prefixed ``raw__``) next to its cleaned silver columns. A
-merge keeps the row that comes first when the other raw columns are sorted in
+survivor (columns prefixed ``raw__``) next to its cleaned silver columns.
+Readers keep the row that comes first when the other raw columns are sorted in
 table order, ascending, NULLs last, which is exactly the batch rule of the
 silver ledger, so the state equals the batch silver ledger over all rows
-merged so far, whatever the arrival order and however often a batch is
-merged. The table is bucketed by ``loan_id``, so derived per-loan tables
-(labels, alerts) can be recomputed bucket by bucket.
+written so far, whatever the arrival order and however often a batch runs.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.cleaning import rule_expressions
 from tidemark.plans import rules
-from tidemark.streaming.state import BUCKET, KeyedTable
+from tidemark.streaming.state import KeyedTable
 
 RAW_PREFIX = "raw__"
 LEDGER_KEYS = ("loan_id", "snapshot_date")
@@ -35,36 +33,31 @@ def paired_ledger(raw: DataFrame) -> DataFrame:
     )
 
 
-def silver_ledger_table(path: str, raw_columns: list[str], buckets: int = 64) -> KeyedTable:
+def silver_ledger_table(path: str, raw_columns: list[str]) -> KeyedTable:
     """The keyed state table of the silver ledger for raw tables with ``raw_columns``."""
     others = tuple(raw_name(c) for c in raw_columns if c not in LEDGER_KEYS)
-    return KeyedTable(
-        path=path,
-        keys=tuple(raw_name(k) for k in LEDGER_KEYS),
-        bucket_by=raw_name("loan_id"),
-        ascending=others,
-        buckets=buckets,
-    )
+    return KeyedTable(path, keys=tuple(raw_name(k) for k in LEDGER_KEYS), ascending=others)
 
 
-def merge_raw_ledger(batch: DataFrame, table: KeyedTable) -> list[int]:
-    """Merge a batch of raw ledger rows; returns the touched buckets."""
-    return table.merge(paired_ledger(batch))
+def merge_raw_ledger(batch: DataFrame, table: KeyedTable, number: int) -> None:
+    """Merge raw ledger rows as batch ``number``."""
+    table.write(paired_ledger(batch), number)
 
 
-def silver_columns(state: DataFrame) -> list[str]:
-    return [c for c in state.columns if not c.startswith(RAW_PREFIX) and c != BUCKET]
+def raw_keys(batch: DataFrame, *columns: str) -> DataFrame:
+    """The distinct values of raw ``columns`` in a batch, named as in the state tables."""
+    return batch.select(*[F.col(c).alias(raw_name(c)) for c in columns]).distinct()
 
 
 def silver_view(state: DataFrame) -> DataFrame:
-    """The silver ledger columns of a state table (or of some of its buckets)."""
-    return state.select(*silver_columns(state))
+    """The silver ledger columns of (part of) a state table."""
+    return state.select(*[c for c in state.columns if not c.startswith(RAW_PREFIX)])
 
 
-def read_silver(spark: SparkSession, table: KeyedTable, buckets: list[int] | None = None) -> DataFrame:
-    state = table.read(spark)
+def read_silver(spark: SparkSession, table: KeyedTable, through: int | None = None,
+                only: DataFrame | None = None) -> DataFrame:
+    """The silver rows as of batch ``through``, of the raw keys in ``only`` if given."""
+    state = table.read(spark, through, only)
     if state is None:
         raise FileNotFoundError(table.path)
-    if buckets is not None:
-        state = state.where(F.col(BUCKET).isin(buckets))
     return silver_view(state)

@@ -1,99 +1,118 @@
-"""Keyed Parquet tables maintained by idempotent merges.
-
-A :class:`KeyedTable` is a Parquet table partitioned by a hash bucket of one
-column. Merging a batch into it keeps, for every key, the row that comes first
-in a fixed order among the stored row and the batch's rows. Because the result
-of such a merge does not depend on arrival order or on how many times a batch
-is merged, replaying a micro-batch after a failure, or merging the same batch
-twice, changes nothing.
-
-A merge rewrites only the buckets the batch touches: it reads those buckets
-(static partition pruning on the bucket column), combines them with the batch
-in one aggregation (partial aggregation first, see
-:mod:`tidemark.operators.dedup`), checkpoints the result to the session's
-checkpoint folder so that nothing still reads the files being replaced, and
-writes it back with dynamic partition overwrite. The bucket ids of a batch
-are a bounded list (at most ``buckets`` integers), which is the only thing
-collected to the Python driver.
+"""Keyed Parquet tables that grow by one folder per batch.
+
+Each batch is written to a folder of its own, named by its number, so the bytes
+written follow the batch and not the table. A batch that runs again after a stop
+replaces its own folder with the same rows and touches nothing else. Readers
+keep one row per key over all folders, by a fixed order that does not depend on
+arrival, or from the newest batch that holds the key.
+
+Now and then the rows so far are compacted into a new folder. Readers use it
+once the log of compactions names it, which happens after it is complete.
+Nothing is deleted: batch folders up to the last compaction but one are no
+longer read and may be removed by the owner of the table.
+
+Batch numbers come from one stream's checkpoint. A table therefore belongs to
+one checkpoint; a stream that starts over needs a new table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import first_per_key
-from tidemark.sources.tables import shared_root
 
-BUCKET = "bucket"
+NUMBER = "batch_number"
+NOT_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def bucket_of(col: Column | str, buckets: int) -> Column:
-    """Stable hash bucket of a column, in ``[0, buckets)``."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
+def matching(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose values occur in ``keys``, column by column name; NULL equals NULL."""
+    wanted = keys.select(*[F.col(c).alias(f"_wanted_{c}") for c in keys.columns])
+    return df.join(wanted, [df[c].eqNullSafe(wanted[f"_wanted_{c}"]) for c in keys.columns], "left_semi")
+
+
+def _read(spark: SparkSession, kind: str, path: str) -> DataFrame | None:
+    try:
+        return spark.read.format(kind).load(path)
+    except AnalysisException as error:
+        if error.getCondition() in NOT_THERE:
+            return None
+        raise
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet table at ``path`` with one row per ``keys`` value.
+    """A table at ``path`` with one row per ``keys`` value.
 
-    Rows are ordered by ``descending`` columns (latest first) then
-    ``ascending`` columns, NULLs last; a merge keeps the first row per key.
-    ``bucket_by`` must be one of the keys (or be fixed by them).
+    Of several rows with one key, readers keep the first by ``descending``
+    columns (latest first), then ``ascending`` columns, NULLs last. With
+    ``newest`` the row of the newest batch wins; a batch then holds each key
+    once. Every ``compact_every``-th batch compacts the table.
     """
 
     path: str
     keys: tuple[str, ...]
-    bucket_by: str
     ascending: tuple[str, ...] = ()
     descending: tuple[str, ...] = ()
-    buckets: int = 64
-
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.path)
-        except AnalysisException:
+    newest: bool = False
+    compact_every: int = 50
+
+    def write(self, batch: DataFrame, number: int) -> None:
+        """Write the rows of batch ``number``, in place of what an earlier attempt left."""
+        rows = batch if self.newest else first_per_key(batch, self.keys, self.ascending, self.descending)
+        rows.write.mode("overwrite").parquet(f"{self.path}/batches/{NUMBER}={number}")
+        if (number + 1) % self.compact_every == 0:
+            self.compact(batch.sparkSession, number)
+
+    def read(self, spark: SparkSession, through: int | None = None, only: DataFrame | None = None) -> DataFrame | None:
+        """The table as of batch ``through`` (default: the last), or None if there is no such batch.
+
+        ``only`` holds values of some key columns; other keys are left out before any shuffle of whole rows.
+        """
+        rows = self._numbered(spark, through)
+        if rows is None:
             return None
-
-    def with_bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, bucket_of(self.bucket_by, self.buckets))
-
-    def merge(self, batch: DataFrame) -> list[int]:
-        """Merge ``batch`` (rows with the table's columns, without the bucket) and
-        return the sorted list of touched bucket ids."""
-        spark = batch.sparkSession
-        shared_root(spark)
-        incoming = self.with_bucket(batch)
-        touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
-        if not touched:
-            return []
-        existing = self.read(spark)
-        candidates = incoming
-        if existing is not None:
-            stored = existing.where(F.col(BUCKET).isin(touched)).select(*incoming.columns)
-            candidates = stored.unionByName(incoming)
-        merged = first_per_key(candidates, self.keys, self.ascending, self.descending).checkpoint()
-        write_buckets(merged, self.path)
-        return touched
-
-
-def write_buckets(df: DataFrame, path: str) -> None:
-    """Replace the buckets present in ``df`` at ``path``; other buckets stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(BUCKET).parquet(path))
-
-
-def replace_buckets(spark: SparkSession, df: DataFrame, path: str, bucket_by: str, buckets: int,
-                    touched: Sequence[int]) -> None:
-    """Write ``df``, the complete derived rows of the ``touched`` buckets, over
-    those buckets of a derived table. ``df`` must hold at least one row for
-    every touched bucket (derived tables keep a row per entity for that
-    reason), otherwise the bucket's old rows would stay."""
-    shared_root(spark)
-    out = df.withColumn(BUCKET, bucket_of(bucket_by, buckets)).where(F.col(BUCKET).isin(list(touched)))
-    write_buckets(out.checkpoint(), path)
+        if only is not None:
+            rows = matching(rows, only)
+        if self.newest:
+            return first_per_key(rows, self.keys, descending=(NUMBER,)).drop(NUMBER)
+        return first_per_key(rows.drop(NUMBER), self.keys, self.ascending, self.descending)
+
+    def compact(self, spark: SparkSession, through: int) -> None:
+        """Merge all batches up to ``through`` into one new folder and then make readers use it."""
+        rows = self._numbered(spark, through)
+        if self.newest:
+            rows = first_per_key(rows, self.keys, descending=(NUMBER,))
+        else:
+            rows = first_per_key(rows.drop(NUMBER), self.keys, self.ascending, self.descending)
+            rows = rows.withColumn(NUMBER, F.lit(through).cast("bigint"))
+        folder = f"compacted/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        done = spark.range(1).select(F.lit(through).cast("bigint").alias("through"), F.lit(folder).alias("folder"))
+        done.coalesce(1).write.mode("append").parquet(f"{self.path}/compactions")
+
+    def _last_compaction(self, spark: SparkSession, through: int | None) -> Row | None:
+        log = _read(spark, "parquet", f"{self.path}/compactions")
+        if log is None:
+            return None
+        if through is not None:
+            log = log.where(F.col("through") <= through)
+        return log.orderBy(F.desc("through"), "folder").first()
+
+    def _numbered(self, spark: SparkSession, through: int | None) -> DataFrame | None:
+        """All stored rows up to batch ``through`` with the number of their batch."""
+        done = self._last_compaction(spark, through)
+        rows = _read(spark, "parquet", f"{self.path}/batches")
+        if rows is not None:
+            rows = rows.withColumn(NUMBER, F.col(NUMBER).cast("bigint"))
+            if through is not None:
+                rows = rows.where(F.col(NUMBER) <= through)
+        if done is None:
+            return rows
+        compacted = spark.read.parquet(f"{self.path}/{done.folder}")
+        return compacted if rows is None else compacted.unionByName(rows.where(F.col(NUMBER) > done.through))
