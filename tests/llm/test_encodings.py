@@ -1,5 +1,6 @@
 """Token files and piece ids against the public libraries and exact round trips."""
 
+import random
 import zlib
 
 import numpy as np
@@ -22,6 +23,17 @@ def test_token_files_match_the_library(corpus, vocabularies):
     assert sorted(map(tuple, got)) == want
 
 
+def test_words_encode_as_in_their_text(vocabularies):
+    path = f"{vocabularies}/byte_bpe_50k.json"
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    pieces_of_text = ["a", "'s", " ", "  ", "\n", "\t", "\r\n", "12", "é", "\u00a0", "\u3000", "\x1c", "\x85", "<|endoftext|>", "語", "--", "Ġ", "😀"]
+    draw = random.Random(1)
+    texts = ["".join(draw.choices(pieces_of_text, k=draw.randrange(12))) for _ in range(3000)] + [" ", ""]
+    want = [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert tokenfiles.WordEncoder(path).encode(texts) == want
+
+
 def test_blocks_keep_wide_ids_and_missing_names():
     ids = [np.array([70_001, 7, 7, 300], "<u4"), np.arange(70_000, dtype="<u4"), np.array([], "<u4")]
     found = list(tokenfiles.unpack(tokenfiles.pack([5, None, -1], ids) + b"\n" + tokenfiles.pack([6], ids[:1]) + b"\n"))

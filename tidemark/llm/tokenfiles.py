@@ -40,13 +40,15 @@ LENGTHS = np.array([[(c >> 2 * i & 3) + 1 for i in range(4)] for c in range(256)
 FILLED = np.arange(4) < LENGTHS[:, :, None]  # which of an id's four bytes a control byte says are stored
 LOOSE_SPACE = re.compile(r" (?!\S)")
 WORD_SPACE = re.compile(r" (?=\S)")
+SPACE_PIECE = "Ġ"  # how byte-level vocabularies write a space
 
 
 class WordEncoder:
     """Encodes texts through a bounded cache of their words.
 
     A byte-level vocabulary never joins characters across a space that a word
-    follows, so words encode alone, with their space.
+    follows, so words encode alone, with their space. The cache names a word
+    without that space; the start of a text, which has none, is named with one.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -55,21 +57,31 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
+        self.opens_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.opens_word[[i for piece, i in self.tokenizer.get_vocab().items() if piece.startswith(SPACE_PIECE)]] = True
         self.words = WordCache(self._word_ids)
 
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _word_ids(self, words: list[str]) -> list[bytes]:
-        out = []
-        for at in range(0, len(words), 10_000):
-            found = self.tokenizer.encode_batch_fast(words[at : at + 10_000], add_special_tokens=False)
-            out += [np.array(x.ids, "<u4").tobytes() for x in found]
-        return out
+        """Words without inner spaces are encoded many at a time and parted where an id begins with a space."""
+        found = {w: self._ids([w[1:] if w[0] == " " else " " + w])[0].tobytes() for w in words if " " in w}
+        plain = [w for w in words if " " not in w]
+        for at in range(0, len(plain), 10_000):
+            some = plain[at : at + 10_000]
+            ids = np.concatenate(self._ids([" " + " ".join(some[i : i + 50]) for i in range(0, len(some), 50)]))
+            starts, data = (4 * np.flatnonzero(self.opens_word[ids])).tolist(), ids.tobytes()
+            found.update(zip(some, (data[a:b] for a, b in zip(starts, [*starts[1:], len(data)])), strict=True))
+        return [found[w] for w in words]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian uint32."""
         split = []
         for text in texts:
-            first, *rest = (WORD_SPACE.split if LOOSE_SPACE.search(text) else lambda t: t.split(" "))(text)
-            split.append([first, *[" " + w for w in rest]])
+            words = WORD_SPACE.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
+            words[0] = " " + words[0]
+            split.append(words)
         return self.words.codes(split)
 
 
