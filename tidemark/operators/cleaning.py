@@ -57,8 +57,9 @@ def fill_nulls_by_prefix(df: DataFrame, prefix: str, value) -> DataFrame:
     return df.withColumns(fills) if fills else df
 
 
-def rule_expressions(df: DataFrame, rules: RuleSet) -> list[Column]:
-    """The projection that applies ``rules`` to an already deduplicated frame."""
+def rule_expressions(df: DataFrame, rules: RuleSet, date_format: str | None = None) -> list[Column]:
+    """The projection that applies ``rules`` to an already deduplicated frame; a
+    ``date_format`` replaces the usual date rule."""
     types = {f.name: f.dataType for f in df.schema.fields}
     missing = [c for c in rules.rules if c not in types and c not in rules.optional]
     missing += [c for c in rules.dates if c not in types]
@@ -70,7 +71,7 @@ def rule_expressions(df: DataFrame, rules: RuleSet) -> list[Column]:
             continue
         c = F.col(name)
         if name in rules.dates:
-            c = parse_date(c, types[name])
+            c = parse_date(c, types[name], date_format)
         elif name in rules.rules:
             c = rules.rules[name](c, types[name])
         else:
@@ -84,38 +85,20 @@ def rule_expressions(df: DataFrame, rules: RuleSet) -> list[Column]:
     return out
 
 
-def apply_rule_set(df: DataFrame, rules: RuleSet) -> DataFrame:
+def apply_rule_set(df: DataFrame, rules: RuleSet, date_format: str | None = None) -> DataFrame:
     """Deduplicate on the rule set's key (survivor: first in table order of the
     other raw columns, ascending, NULLs last), then apply every rule in one
     projection."""
     deduped = dedup_by_key(df, rules.keys)
-    return deduped.select(*rule_expressions(deduped, rules))
+    return deduped.select(*rule_expressions(deduped, rules, date_format))
 
 
-def clean_by_name(df: DataFrame, table: str, rule_sets: Mapping[str, RuleSet]) -> DataFrame:
+def clean_by_name(
+    df: DataFrame, table: str, rule_sets: Mapping[str, RuleSet], date_format: str | None = None
+) -> DataFrame:
     """Apply the rule set registered for ``table``; an unknown name returns ``df``."""
     rules = rule_sets.get(table)
-    return df if rules is None else apply_rule_set(df, rules)
-
-
-def select_alias(df: DataFrame, *columns: str | Column) -> DataFrame:
-    """Pick columns, optionally under new names (pass ``F.col(a).alias(b)``)."""
-    return df.select(*columns)
-
-
-def select_by_prefix(df: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
-    """Keep ``keys`` and every column whose name starts with ``prefix``, in input order."""
-    return df.select(*keys, *[c for c in df.columns if c.startswith(prefix) and c not in keys])
-
-
-def drop_columns(df: DataFrame, *names: str) -> DataFrame:
-    """Remove columns; absent names are ignored."""
-    return df.drop(*names)
-
-
-def rename_column(df: DataFrame, old: str, new: str) -> DataFrame:
-    """Rename one column."""
-    return df.withColumnRenamed(old, new)
+    return df if rules is None else apply_rule_set(df, rules, date_format)
 
 
 def filter_equals(df: DataFrame, column: str, value) -> DataFrame:

@@ -131,11 +131,6 @@ def latest_per_key(
     return _first_per_key(df, keys, ordering, descending=[time])
 
 
-def distinct_rows(df: DataFrame, *columns: str) -> DataFrame:
-    """Distinct rows of a projection."""
-    return (df.select(*columns) if columns else df).distinct()
-
-
 def repeat_rows(df: DataFrame, count: str, chunk: int = 100_000) -> DataFrame:
     """Emit each row ``count`` times (rows with a count of 0 or less disappear).
 

@@ -69,16 +69,17 @@ def bronze_load(
     return _report(landed, with_layer=False)
 
 
-def silver_build(spark: SparkSession, bronze_root: str, root: str) -> DataFrame:
+def silver_build(spark: SparkSession, bronze_root: str, root: str, date_format: str | None = None) -> DataFrame:
     """Clean and deduplicate the four bronze tables into silver tables.
 
-    Returns (table, rows) of the written silver tables.
+    ``date_format`` declares how dates are written, if not as usual. Returns
+    (table, rows) of the written silver tables.
     """
     written = {}
     for name in SOURCE_TABLES:
         bronze = parquet_scan(spark, table_path(bronze_root, BRONZE, name))
         written[(SILVER, name)] = write_and_read_back(
-            spark, clean_table(bronze, name), table_path(root, SILVER, name)
+            spark, clean_table(bronze, name, date_format), table_path(root, SILVER, name)
         )
     return _report(written, with_layer=False)
 
@@ -117,13 +118,14 @@ def full_refresh(
     csv_paths: Mapping[str, str],
     root: str,
     schemas: Mapping[str, StructType] | None = None,
+    date_format: str | None = None,
 ) -> DataFrame:
     """Rebuild bronze, silver and gold under ``root`` from the raw CSV files, in order.
 
     Returns (layer, table, rows) of the 11 written tables.
     """
     bronze = bronze_load(spark, csv_paths, root, schemas).withColumn("layer", F.lit(BRONZE))
-    silver = silver_build(spark, root, root).withColumn("layer", F.lit(SILVER))
+    silver = silver_build(spark, root, root, date_format).withColumn("layer", F.lit(SILVER))
     gold = gold_build(spark, root, root).drop("features").withColumn("layer", F.lit(GOLD))
     return reduce(DataFrame.unionByName, [bronze, silver, gold]).select("layer", "table", "rows")
 

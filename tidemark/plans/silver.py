@@ -38,10 +38,11 @@ def clean_loans(raw: DataFrame) -> DataFrame:
     return apply_rule_set(raw, rules.LOANS)
 
 
-def clean_table(raw: DataFrame, table: str) -> DataFrame:
+def clean_table(raw: DataFrame, table: str, date_format: str | None = None) -> DataFrame:
     """Apply the rule set of ``table`` (clickstream, attributes, financials or
-    loans); an unknown name returns the input unchanged."""
-    return clean_by_name(raw, table, rules.RULE_SETS)
+    loans); an unknown name returns the input unchanged. ``date_format``
+    declares how the dates are written, such as ``M/d/yy``."""
+    return clean_by_name(raw, table, rules.RULE_SETS, date_format)
 
 
 def _write(spark: SparkSession, df: DataFrame, job: str, table: str, out: str | None) -> DataFrame:
