@@ -78,21 +78,23 @@ def conversations(messages: DataFrame) -> DataFrame:
     )
     links = written(reply_links(pool), JOB)
     # Every link is followed to its end by doubling: up, the message reached so far, and the steps taken.
+    # Messages that have reached the start of their thread are looked up by others but not followed again.
     path = written(
-        pool.select("scope", "message").join(links, ["scope", "message"], "left")
-        .select("scope", "message", F.coalesce("parent", "message").alias("up"), F.col("parent").isNotNull().cast("int").alias("depth")), JOB,
+        pool.select("scope", "message").join(links, ["scope", "message"], "left").select(
+            "scope", "message", F.coalesce("parent", "message").alias("up"), F.col("parent").isNotNull().cast("int").alias("depth"),
+            F.col("parent").isNull().alias("done"),
+        ), JOB,
     )
-    while True:
-        above = path.where("depth > 0").select("scope", F.col("message").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        longer = written(path.join(above, ["scope", "up"], "left").select(
-            "scope", "message", F.coalesce("next", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("next").isNotNull().alias("moved"),
-        ), JOB)
-        path = longer.drop("moved")
-        if longer.where("moved").isEmpty():
-            break
+    while not path.where("NOT done").isEmpty():
+        above = path.select(
+            "scope", F.col("message").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("done").alias("ends")
+        )
+        longer = path.where("NOT done").join(above, ["scope", "up"]).select(
+            "scope", "message", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), F.col("ends").alias("done")
+        )
+        path = written(path.where("done").unionByName(longer), JOB)
     return (
-        pool.join(path, ["scope", "message"]).join(links, ["scope", "message"], "left")
+        pool.join(path.drop("done"), ["scope", "message"]).join(links, ["scope", "message"], "left")
         .select("scope", F.col("up").alias("thread"), "depth", "message", "parent", "role",
                 F.coalesce(own_text(F.col("text")), F.lit("")).alias("content"))
         .orderBy("scope", "thread", "depth", "message")
