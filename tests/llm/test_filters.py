@@ -89,11 +89,20 @@ def test_conversations_follow_quotes(spark):
     ]
     got = quotes.conversations(spark.createDataFrame(rows, "scope long, message long, role string, text string"))
     assert [(r.scope, r.thread, r.depth, r.message, r.parent, r.content) for r in got.collect()] == [
+        (None, 1, 0, 1, None, "x"),
         (1, 1, 0, 1, None, "Hello all\nWho comes?"), (1, 1, 1, 2, 1, "I do."), (1, 1, 1, 4, 1, "No."), (1, 1, 2, 3, 2, "Fine!"),
         (1, 5, 0, 5, None, ""), (2, 1, 0, 1, None, "Who comes?"),
     ]
 
 
+def test_conversations_keep_all_but_exact_repeats(spark):
+    # Chat turns made up for the test.
+    rows = [(1, 1, "u", "One"), (1, 1, "u", "One"), (1, 1, "a", "Two"), (1, 1, "a", None), (1, None, "u", "Three"), (1, None, "u", "Four"), (1, 2, "a", "> Two\nFive")]
+    got = quotes.conversations(spark.createDataFrame(rows, "scope long, message long, role string, text string")).collect()
+    assert sorted(r.content for r in got) == ["", "Five", "Four", "One", "Three", "Two"]
+    assert [(r.thread, r.parent, r.depth) for r in got if r.content == "Five"] == [(1, 1, 1)]
+
+
 def test_pipeline_stages_keep_their_columns(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -36,30 +36,35 @@ def own_text(text: Column) -> Column:
     return F.regexp_replace(F.array_join(kept, "\n"), r"^\s+|\s+\z", "")
 
 
-def reply_links(messages: DataFrame) -> DataFrame:
-    """(scope, message, parent): what each quoting message answers.
+def _pool(messages: DataFrame) -> DataFrame:
+    """``messages`` without exact repeats, each with a key ``me`` of its own, which sorts as its number does."""
+    rows = messages.select("scope", "message", "role", "text").distinct()
+    return written(rows.withColumn("me", F.struct("message", F.xxhash64(
+        F.to_json(F.struct("scope", "role", "text"), {"ignoreNullFields": "false"})).alias("mark"))), JOB)
 
-    ``messages`` has (scope, message, text); quotes are looked up within a scope,
-    such as a mailbox, among messages with a smaller ``message`` number. Of
-    several possible originals of a line the first counts; of several possible
-    parents the one with most quoted lines, then the latest.
+
+def reply_links(pool: DataFrame) -> DataFrame:
+    """(me, parent): what each quoting message of ``pool`` (scope, message, text, me) answers.
+
+    Quotes are looked up within a scope, such as a mailbox, among messages with a
+    smaller ``message`` number; a message without a number has no place in that
+    order and no links. Of several possible originals of a line the first counts;
+    of several possible parents the one with most quoted lines, then the latest.
     """
     lines = written(
-        messages.where("scope IS NOT NULL AND message IS NOT NULL AND text IS NOT NULL")
-        .select("scope", "message", F.explode(F.split("text", "\r?\n", -1)).alias("line"))
-        .select("scope", "message", _level(F.col("line")).alias("level"), _normal(F.col("line")).alias("normal"))
-        .where("normal != ''").select("scope", "message", "level", F.xxhash64("normal").alias("passage")), JOB,
-    )
-    written_first = written(
-        lines.where("level = 0").groupBy("scope", "passage").agg(F.min("message").alias("parent")), JOB
+        pool.where("message IS NOT NULL AND text IS NOT NULL")
+        .select("scope", "me", F.explode(F.split("text", "\r?\n", -1)).alias("line"))
+        .select("scope", "me", _level(F.col("line")).alias("level"), _normal(F.col("line")).alias("normal"))
+        .where("normal != ''").select("me", "level", F.xxhash64("scope", "normal").alias("passage")), JOB,
     )
+    written_first = written(lines.where("level = 0").groupBy("passage").agg(F.min("me").alias("parent")), JOB)
     quoted = lines.where("level > 0")
     matched = written(
-        quoted.join(written_first, ["scope", "passage"]).where("parent < message")
-        .groupBy("scope", "message", "level", "parent").agg(F.count(F.lit(1)).alias("n")), JOB,
+        quoted.join(written_first, "passage").where("parent.message < me.message")
+        .groupBy("me", "level", "parent").agg(F.count(F.lit(1)).alias("n")), JOB,
     )
     best = F.max_by("parent", F.struct(-F.col("level"), F.col("n"), F.col("parent")))
-    return matched.groupBy("scope", "message").agg(best.alias("parent"))
+    return matched.groupBy("me").agg(best.alias("parent"))
 
 
 def conversations(messages: DataFrame) -> DataFrame:
@@ -68,34 +73,29 @@ def conversations(messages: DataFrame) -> DataFrame:
     ``messages`` has (scope, message, role, text). ``thread`` is the message that
     a conversation began with and ``depth`` the number of answers in between; the
     rows are sorted by scope, thread, depth and message. Messages without text,
-    or with nothing but quotes, keep their place with an empty content. Rows
-    that repeat a message number are kept once, the one with the smallest text.
+    or with nothing but quotes, keep their place with an empty content. Only rows
+    equal in all columns count as one message: different rows with one number
+    stay apart, and so do rows without a number or scope.
     """
-    pool = written(
-        messages.where("scope IS NOT NULL AND message IS NOT NULL")
-        .groupBy("scope", "message").agg(F.min(F.struct("text", "role")).alias("m"))
-        .select("scope", "message", "m.role", "m.text"), JOB,
-    )
+    pool = _pool(messages)
     links = written(reply_links(pool), JOB)
     # Every link is followed to its end by doubling: up, the message reached so far, and the steps taken.
     # Messages that have reached the start of their thread are looked up by others but not followed again.
     path = written(
-        pool.select("scope", "message").join(links, ["scope", "message"], "left").select(
-            "scope", "message", F.coalesce("parent", "message").alias("up"), F.col("parent").isNotNull().cast("int").alias("depth"),
+        pool.select("me").join(links, "me", "left").select(
+            "me", "parent", F.coalesce("parent", "me").alias("up"), F.col("parent").isNotNull().cast("int").alias("depth"),
             F.col("parent").isNull().alias("done"),
         ), JOB,
     )
     while not path.where("NOT done").isEmpty():
-        above = path.select(
-            "scope", F.col("message").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("done").alias("ends")
-        )
-        longer = path.where("NOT done").join(above, ["scope", "up"]).select(
-            "scope", "message", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), F.col("ends").alias("done")
+        above = path.select(F.col("me").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("done").alias("ends"))
+        longer = path.where("NOT done").join(above, "up").select(
+            "me", "parent", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), F.col("ends").alias("done")
         )
         path = written(path.where("done").unionByName(longer), JOB)
     return (
-        pool.join(path.drop("done"), ["scope", "message"]).join(links, ["scope", "message"], "left")
-        .select("scope", F.col("up").alias("thread"), "depth", "message", "parent", "role",
+        pool.join(path, "me")
+        .select("scope", F.col("up.message").alias("thread"), "depth", "message", F.col("parent.message").alias("parent"), "role",
                 F.coalesce(own_text(F.col("text")), F.lit("")).alias("content"))
         .orderBy("scope", "thread", "depth", "message")
     )
