@@ -103,6 +103,20 @@ def test_conversations_keep_all_but_exact_repeats(spark):
     assert [(r.thread, r.parent, r.depth) for r in got if r.content == "Five"] == [(1, 1, 1)]
 
 
+def test_replies_go_to_the_latest_author_of_the_whole_quote(spark):
+    # Chat turns made up for the test; two conversations share one pool.
+    rows = [
+        (1, "Tea?"), (2, "> Tea?\nYes"), (3, "Cake?"), (4, "> Cake?\nYes"), (5, ">> Tea?\n> Yes\nMilk?"), (6, ">> Cake?\n> Yes\nCream?"),
+        (7, "> Yes\nGood"), (8, "Yes"), (9, "> Cream?\nNo\nthanks"), (10, "> thanks\nBye"), (11, "> Never said\nWhat?"),
+    ]
+    frame = spark.createDataFrame([(1, i, "u", t) for i, t in rows], "scope long, message long, role string, text string")
+    got = {r.message: (r.parent, r.thread, r.depth) for r in quotes.conversations(frame).collect()}
+    assert got == {
+        1: (None, 1, 0), 2: (1, 1, 1), 3: (None, 3, 0), 4: (3, 3, 1), 5: (2, 1, 2), 6: (4, 3, 2),
+        7: (4, 3, 2), 8: (None, 8, 0), 9: (6, 3, 3), 10: (9, 3, 4), 11: (None, 11, 0),
+    }
+
+
 def test_pipeline_stages_keep_their_columns(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     for _, stage in corpus_pipeline.STAGES[:-1]:

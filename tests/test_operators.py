@@ -31,3 +31,17 @@ def test_dedup_keeps_first_in_order_with_null_keys(spark):
     summary = duplicate_summary(df, ["key"]).first()
     assert (summary.rows, summary.distinct_keys, summary.repeated_keys, summary.exact_repeats,
             summary.conflicting_keys) == (55, 3, 3, 49, 2)
+
+
+def test_latest_before_across_stretches(spark):
+    from tidemark.operators.running import latest_before
+
+    rows = [(g, i, i if i % 7 == 3 and g < 2 else None) for g in range(3) for i in range(200 if g else 20)]
+    frame = spark.createDataFrame(rows, "g int, i int, v int")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {(r.g, r.i): r.v_before for r in latest_before(frame, "v", ["i"], ["g"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert got == {(g, i): max((w for h, j, w in rows if h == g and j < i and w is not None), default=None) for g, i, _ in rows}

@@ -1,9 +1,11 @@
 """Conversations from messages that quote each other.
 
 Mail and forum messages repeat what they answer, behind one ``>`` for each level.
-Quoted lines are parsed by level and compared, by a hash of their normalised
-text, with the lines that messages wrote themselves; the message that wrote most
-of a reply's outermost quote is the one it answers. Following these links gives
+Quotes are parsed by level and compared, by a hash of the whole normalised
+passage, with what messages wrote themselves; the latest earlier message that
+wrote a reply's outermost quote, if possible below the same quote as there, is
+the one it answers. Only quotes that are no message's whole text are compared
+line by line. Following these links gives
 the conversations: replies come after what they answer, and quotes are left out.
 Everything runs as joins and groupings; the messages of a conversation are never
 gathered in one place, the output is sorted over all tasks.
@@ -14,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.running import latest_before
 from tidemark.sources.tables import written
 
 QUOTE = r"^(?:[ \t]*>)+[ \t]?"
@@ -43,28 +46,58 @@ def _pool(messages: DataFrame) -> DataFrame:
         F.to_json(F.struct("scope", "role", "text"), {"ignoreNullFields": "false"})).alias("mark"))), JOB)
 
 
+def _authors(passages: DataFrame) -> DataFrame:
+    """(me, rank, parent): the latest earlier message that wrote a passage, for each one quoted.
+
+    ``passages`` has (me, passage, rank), with a NULL rank for what ``me`` wrote itself.
+    """
+    sides = passages.select(
+        "passage", "me", F.col("rank").isNull().alias("wrote"), "rank", F.when(F.col("rank").isNull(), F.col("me")).alias("author"),
+        F.col("me.message").alias("message"),
+    )
+    # At one number, quoting sorts before writing: a message answers only those with smaller numbers.
+    found = latest_before(sides, "author", ["message", "wrote", "me", "rank"], ["passage"])
+    return found.where("NOT wrote AND author_before IS NOT NULL").select("me", "rank", F.col("author_before").alias("parent"))
+
+
 def reply_links(pool: DataFrame) -> DataFrame:
     """(me, parent): what each quoting message of ``pool`` (scope, message, text, me) answers.
 
     Quotes are looked up within a scope, such as a mailbox, among messages with a
     smaller ``message`` number; a message without a number has no place in that
-    order and no links. Of several possible originals of a line the first counts;
-    of several possible parents the one with most quoted lines, then the latest.
+    order and no links. Of several messages with the quoted text, those that quote
+    the same text above it go first, then the latest counts. A quote of parts of a
+    message goes by its lines: the parent is the latest author of most of them.
     """
-    lines = written(
-        pool.where("message IS NOT NULL AND text IS NOT NULL")
-        .select("scope", "me", F.explode(F.split("text", "\r?\n", -1)).alias("line"))
-        .select("scope", "me", _level(F.col("line")).alias("level"), _normal(F.col("line")).alias("normal"))
-        .where("normal != ''").select("me", "level", F.xxhash64("scope", "normal").alias("passage")), JOB,
+    line = lambda x: F.struct(_level(x).alias("level"), _normal(x).alias("normal"))
+    parsed = pool.where("message IS NOT NULL AND text IS NOT NULL").select(
+        "scope", "me", F.filter(F.transform(F.split("text", "\r?\n", -1), line), lambda x: x["normal"] != "").alias("lines")
+    ).withColumn("outer", F.array_min(F.filter(F.transform("lines", lambda x: x["level"]), lambda n: n > 0)))
+    at = lambda level: F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == level), lambda x: x["normal"]), " ")
+    texts = parsed.select(
+        "scope", "me", "outer", F.transform("lines", lambda x: F.struct(x["level"].alias("level"), F.xxhash64("scope", x["normal"]).alias("passage"))).alias("lines"),
+        at(F.lit(0)).alias("own"), at(F.lit(1)).alias("above"), at(F.col("outer")).alias("quote"), at(F.col("outer") + 1).alias("before"),
     )
-    written_first = written(lines.where("level = 0").groupBy("passage").agg(F.min("me").alias("parent")), JOB)
-    quoted = lines.where("level > 0")
-    matched = written(
-        quoted.join(written_first, "passage").where("parent.message < me.message")
-        .groupBy("me", "level", "parent").agg(F.count(F.lit(1)).alias("n")), JOB,
+    alone = lambda text: F.when(F.col(text) != "", F.xxhash64("scope", text))
+    below = lambda text, over: F.when((F.col(text) != "") & (F.col(over) != ""), F.xxhash64("scope", text, F.lit("below"), over))
+    hashed = written(texts.select(
+        "me", "outer", "lines", alone("own").alias("own"), below("own", "above").alias("own_below"),
+        alone("quote").alias("quote"), below("quote", "before").alias("quote_below"),
+    ), JOB)
+    kind = lambda passage, rank: F.struct(F.col(passage).alias("passage"), F.lit(rank).cast("int").alias("rank"))
+    whole = hashed.select("me", F.explode(F.array(kind("own", None), kind("own_below", None), kind("quote", 1), kind("quote_below", 2))).alias("p"))
+    links = written(
+        _authors(written(whole.select("me", "p.*").where("passage IS NOT NULL"), JOB))
+        .groupBy("me").agg(F.max_by("parent", "rank").alias("parent")), JOB,
     )
-    best = F.max_by("parent", F.struct(-F.col("level"), F.col("n"), F.col("parent")))
-    return matched.groupBy("me").agg(best.alias("parent"))
+    rest = written(hashed.where("outer IS NOT NULL").join(links, "me", "left_anti").select("me", "lines"), JOB)
+    if rest.isEmpty():
+        return links
+    lines = lambda df: df.select("me", F.explode("lines").alias("l")).select("me", "l.passage", F.when(F.col("l.level") > 0, F.col("l.level")).alias("rank"))
+    parts = written(lines(hashed).where("rank IS NULL").unionByName(lines(rest).where("rank IS NOT NULL")), JOB)
+    votes = _authors(parts).groupBy("me", "rank", "parent").agg(F.count(F.lit(1)).alias("n"))
+    best = F.max_by("parent", F.struct(-F.col("rank"), F.col("n"), F.col("parent")))
+    return links.unionByName(votes.groupBy("me").agg(best.alias("parent")))
 
 
 def conversations(messages: DataFrame) -> DataFrame:

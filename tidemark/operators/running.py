@@ -1,4 +1,4 @@
-"""Running totals over a sorted table without bringing it into one task."""
+"""Running totals and latest values over a sorted table without bringing it into one task."""
 
 from __future__ import annotations
 
@@ -33,3 +33,22 @@ def totals_before(
     return placed.join(offsets, stretch).select(
         *df.columns, *[(F.col(f"_offset_{c}") + F.col(f"_inside_{c}")).alias(f"{c}_before") for c in sums]
     )
+
+
+def latest_before(df: DataFrame, value: str, order: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Append ``<value>_before``: the latest ``value`` that is not NULL in the earlier
+    rows of the same ``by`` group, NULL if there is none.
+
+    The table is spread as in :func:`totals_before`. Only groups that lie in several
+    stretches hand a value on, fewer than there are stretches, so that join is a broadcast.
+    """
+    spread = written(df.repartitionByRange(*by, *order).withColumn(_PART, F.spark_partition_id()), "running")
+    stretch = [*by, _PART]
+    inside = Window.partitionBy(*stretch).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*by).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    ends = spread.groupBy(*stretch).agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_end"))
+    carried = ends.select(*stretch, F.last("_end", ignorenulls=True).over(earlier).alias("_carried")).where("_carried IS NOT NULL")
+    placed = spread.withColumn("_inside", F.last(value, ignorenulls=True).over(inside))
+    return placed.join(F.broadcast(carried), stretch, "left").select(
+        *df.columns, F.coalesce("_inside", "_carried").alias(f"{value}_before")
+    )
