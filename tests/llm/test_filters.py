@@ -41,6 +41,23 @@ def test_quality_counts(spark, corpus, nothing):
     assert quality.judge_quality(nothing, none).count() == 0
 
 
+def test_quality_counts_all_trusted_documents(spark):
+    docs = spark.range(10_500).selectExpr("id AS doc_id", "concat('w', id, ' of ', id * 7) AS text")
+    got = quality.judge_quality(docs, docs.selectExpr("doc_id", "1 AS quality"))
+    # Where every document is trusted, trusted and raw counts are equal.
+    assert got.where("score != 0").count() == 0
+
+
+def test_percentile_equals_sorting(spark):
+    rnd = random.Random(5)
+    for n in (0, 1, 2, 900):
+        scores = spark.createDataFrame([(round(rnd.gauss(0, 0.01), 4),) for _ in range(n)], "score double")
+        for share in (0.0, 0.005, 0.5, 1.0):
+            want = scores.selectExpr(f"percentile(score, {share}D)").first()[0]
+            got = quality.percentile(scores, share)
+            assert got == want or abs(got - want) < 1e-12
+
+
 def test_decontamination_equals_comparing_all(spark, corpus):
     text = "Alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron"
     part = " ".join(text.split()[:13])

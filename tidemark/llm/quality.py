@@ -12,6 +12,8 @@ length and repetition. Everything runs as built-in column expressions.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +24,8 @@ SPACE = " \t\n\x0b\f\r"
 BUCKETS = 1 << 14
 RUN = 5  # words of a run that counts as repeated
 ENDING = 2  # characters of a word's ending
-TRUSTED = 10_000  # trusted documents counted, at most
 LOST = 0.005  # share of trusted documents that may fall below the threshold
+BINS = 1000  # bins for each unit of the score, to find the threshold
 JOB = "quality"
 
 
@@ -71,29 +73,48 @@ def ending_pairs(words: Column) -> Column:
 
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> Column:
     """The log ratio of every bucket between trusted documents and all ``docs``, as one constant array."""
-    marked = docs.join(trusted.withColumn("trusted", F.lit(1)), "doc_id", "left")
-    pairs = marked.select(F.coalesce("trusted", F.lit(0)).alias("trusted"), F.explode(ending_pairs(words_of(F.col("text")))).alias("bucket"))
+    # Two bytes a word are shuffled, not the text; the trusted documents may be too many to broadcast.
+    # A plain explode would filter on the size of the buckets before the join and so work them out twice.
+    short = docs.select("doc_id", ending_pairs(words_of(F.col("text"))).cast("array<smallint>").alias("buckets"))
+    marked = short.join(trusted.withColumn("trusted", F.lit(1)).hint("shuffle_hash"), "doc_id", "left")
+    pairs = marked.select(F.coalesce("trusted", F.lit(0)).alias("trusted"), F.explode_outer("buckets").alias("bucket"))
     counts = {
         r["bucket"]: (r["raw"], r["target"])
         for r in pairs.groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.sum("trusted").alias("target")).collect()
+        if r["bucket"] is not None
     }
     raw, target = (sum(c[i] for c in counts.values()) + BUCKETS for i in (0, 1))
     ratio = lambda a, b: math.log((b + 1) / target) - math.log((a + 1) / raw)
     return F.split(F.lit(",".join(f"{ratio(*counts.get(i, (0, 0))):.6f}" for i in range(BUCKETS))), ",").cast("array<double>")
 
 
+def percentile(scores: DataFrame, share: float) -> float | None:
+    """The exact percentile of ``scores`` (score), between neighbours in proportion; None without rows.
+
+    Counts by bin tell where it lies, so only the scores of one or two bins are gathered.
+    """
+    place = F.floor(F.col("score") * BINS)
+    bins = sorted((r["bin"], r["count"]) for r in scores.groupBy(place.alias("bin")).count().collect())
+    if not bins:
+        return None
+    at = share * (sum(n for _, n in bins) - 1)
+    ends = list(accumulate(n for _, n in bins))
+    first, last = bisect_right(ends, math.floor(at)), bisect_right(ends, math.ceil(at))
+    near = sorted((r["score"], r["count"]) for r in scores.where(place.between(bins[first][0], bins[last][0])).groupBy("score").count().collect())
+    ranks = list(accumulate((n for _, n in near), initial=ends[first] - bins[first][1]))[1:]
+    low, high = (near[bisect_right(ranks, k)][0] for k in (math.floor(at), math.ceil(at)))
+    return low + (at - math.floor(at)) * (high - low)
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text) with its counts, score and verdict.
 
-    ``labels`` (doc_id, quality) names trusted documents by quality 1; up to
-    ``TRUSTED`` of them are used. The threshold is the score that all but a share
-    ``LOST`` of these reach; without trusted documents only the plain rules decide.
+    ``labels`` (doc_id, quality) names trusted documents by quality 1. The
+    threshold is the score that all but a share ``LOST`` of these reach; without
+    trusted documents only the plain rules decide.
     A NULL text is an empty one; a text without words scores 0 and fails.
     """
-    trusted = written(
-        labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED), JOB,
-    )
+    trusted = written(labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct(), JOB)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     ratios = likelihood_ratios(texts, trusted)
     split = texts.withColumn("words", words_of(F.col("text"))).withColumn("runs", run_hashes(F.col("words")))
@@ -107,7 +128,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
             (score / F.greatest(F.size("words"), F.lit(1))).alias("score"),
         ), JOB,
     )
-    threshold = measured.join(trusted, "doc_id", "left_semi").agg(F.percentile("score", F.lit(LOST))).first()[0]
+    threshold = percentile(written(measured.join(trusted, "doc_id", "left_semi").select("score"), JOB), LOST)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     good = F.col("score") >= F.lit(-math.inf if threshold is None else threshold)
     return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & good).select(
