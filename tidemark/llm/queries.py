@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import decontamination, ngrams, pieces, privacy, quality, repeats, simhash, tokenfiles, toxicity
+from tidemark.llm import collocations, decontamination, ngrams, pieces, privacy, quality, repeats, simhash, tokenfiles, toxicity
 from tidemark.sources.tables import raw_table
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -67,3 +67,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What removing passages of 400 bytes that occur elsewhere leaves of each document."""
     return repeats.remove_repeats(raw_table(spark, folder, "documents"))
+
+
+def bound_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two or three words of each language whose words are bound most strongly."""
+    return collocations.collocations(raw_table(spark, folder, "documents"))
