@@ -29,7 +29,7 @@ END = b"\xff"  # ends a piece; never part of UTF-8 text
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 # A-Z become a-z, tabs become spaces, and all that ends a piece becomes END.
 FOLDED = bytes(END[0] if c in PIECE_ENDS else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
-COUNTS = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("times", pa.int64())])
+COUNTS = pa.schema([("lang", pa.string()), ("head", pa.string()), ("tail", pa.string()), ("times", pa.int64())])
 JOB = "collocations"
 
 
@@ -49,50 +49,64 @@ def chunks(texts: list[bytes], size: int = CHUNK) -> Iterator[bytes]:
         yield END.join(held)
 
 
-def phrase_counts(chunk: bytes, longest: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """(phrases, counts) of a folded chunk for each number of words up to ``longest``.
+def phrase_counts(chunk: bytes, longest: int) -> Iterator[tuple[pa.Array, pa.Array | None, np.ndarray]]:
+    """(heads, tails, counts) of the phrases in a folded chunk.
 
-    A phrase of n words is the number of its first n - 1 words and the code of its
-    last word, so that sorting brings equal ones together.
+    Phrases of ``longest`` words come as their head, all words but one, and their
+    last word; a NULL tail stands for a head that ends its piece. Shorter heads have
+    no tails. A phrase is coded by the number of its first words and its last word,
+    so that sorting brings equal ones together.
     """
     coded = pa.array(chunk.replace(END, b" " + END + b" ").split(), pa.binary()).dictionary_encode()
     names, words = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
-    inside = words != pc.index(names, pa.scalar(END, pa.binary())).as_py()
-    at = np.flatnonzero(inside)  # ends of the phrases
-    phrase, text = words, None
-    for n in range(1, longest + 1):
-        keys, first, numbers, times = np.unique(
-            phrase[at - 1] * len(names) + words[at] if n > 1 else words[at], return_index=True, return_inverse=True, return_counts=True
-        )
-        last = names.take(pa.array(words[at[first]]))
-        text = last if n == 1 else pc.binary_join_element_wise(text.take(pa.array(phrase[at[first] - 1])), last, pa.scalar(b" ", pa.binary()))
-        yield text, times
-        phrase = np.full(len(words), -1)
-        phrase[at] = numbers
-        at = at[at + 1 < len(words)] + 1
-        at = at[inside[at]]
-
-
-def counted_phrases(docs: DataFrame, longest: int) -> DataFrame:
-    """(lang, phrase, times) of all phrases of up to ``longest`` words in ``docs`` (text, lang).
-
-    The phrase of no words, an empty text, counts all words of a language.
+    end = pc.index(names, pa.scalar(END, pa.binary())).as_py()
+    words = np.append(words, end if end >= 0 else len(names))
+    inside = words != words[-1]
+    phrase, at, text = words, np.flatnonzero(inside), names  # at: where phrases end
+    for n in range(1, longest):
+        if n > 1:
+            at = at[inside[at + 1]] + 1
+            keys, numbers = np.unique(phrase[at - 1] * len(names) + words[at], return_inverse=True)
+            first, last = np.divmod(keys, len(names))
+            text = pc.binary_join_element_wise(text.take(pa.array(first)), names.take(pa.array(last)), pa.scalar(b" ", pa.binary()))
+            phrase = np.full(len(words), -1)
+            phrase[at] = numbers
+        following = words[at + 1] if n == longest - 1 else np.full(len(at), words[-1])
+        keys, times = np.unique(phrase[at] * (len(names) + 1) + following, return_counts=True)
+        head, tail = np.divmod(keys, len(names) + 1)
+        yield text.take(pa.array(head)), names.take(pa.array(tail, mask=tail == words[-1])), times
+
+
+def counted_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
+    """(lang, phrase, times) of all phrases of up to ``longest`` words that ``docs`` (text, lang) hold ``least`` times.
+
+    The phrase of no words, an empty text, counts all words of a language. The
+    stream of the longest phrases is dealt out by their heads, so that each head's
+    own count is the sum of what stands beside it.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, texts = batch.column("lang"), batch.column("text").cast(pa.binary())
-            for lang in pc.unique(langs):
-                chosen = texts.filter(pc.equal(langs, lang)).to_pylist()
-                for chunk in chunks(chosen):
-                    for n, (phrases, times) in enumerate(phrase_counts(chunk, longest)):
-                        if n == 0:
-                            yield pa.record_batch([pa.array([lang.as_py()]), pa.array([""]), pa.array([times.sum()], pa.int64())], schema=COUNTS)
-                        same = pa.DictionaryArray.from_arrays(np.zeros(len(times), np.int32), [lang.as_py()]).cast(pa.string())
-                        yield pa.record_batch([same, phrases.cast(pa.string()), pa.array(times, pa.int64())], schema=COUNTS)
+            for lang in pc.unique(langs).to_pylist():
+                for chunk in chunks(texts.filter(pc.equal(langs, lang)).to_pylist()):
+                    words = len(chunk.replace(END, b" ").split())
+                    yield pa.record_batch([[lang], [""], [None], [words]], schema=COUNTS)
+                    for heads, tails, times in phrase_counts(chunk, longest):
+                        same = pa.DictionaryArray.from_arrays(np.zeros(len(times), np.int32), [lang])
+                        yield pa.record_batch([c.cast(t) for c, t in zip((same, heads, tails, pa.array(times)), COUNTS.types)], schema=COUNTS)
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(count, "lang string, phrase string, times long").groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
+    dealt = texts.mapInArrow(count, "lang string, head string, tail string, times long").repartition("lang", "head")
+    ends = F.col("tail").isNull()
+    # Both tables read all columns of the stream, so Spark shuffles it once.
+    heads = dealt.groupBy("lang", "head").agg(F.sum(F.when(ends, F.col("times")).otherwise(0)).alias("last"), F.sum(F.when(ends, 0).otherwise(F.col("times"))).alias("followed"))
+    whole = dealt.groupBy("lang", "head", "tail").agg(F.sum(F.when(ends, 0).otherwise(F.col("times"))).alias("times"))
+    return (
+        heads.select("lang", F.col("head").alias("phrase"), (F.col("last") + F.col("followed")).alias("times"))
+        .where((F.col("times") >= least) | (F.col("phrase") == ""))
+        .unionByName(whole.where(F.col("times") >= least).select("lang", F.concat_ws(" ", "head", "tail").alias("phrase"), "times"))
+    )
 
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: int = 2000, covered: int = 50) -> DataFrame:
@@ -110,7 +124,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: int =
     and ``r`` the parts of its weakest cut, ``n`` all words of the language. Ties go
     to the more frequent phrase, then to byte order.
     """
-    counts = counted_phrases(docs, longest).where((F.col("times") >= least) | (F.col("phrase") == ""))
+    counts = counted_phrases(docs, longest, least)
     stream = written(counts.withColumn("words", F.filter(F.split("phrase", " "), lambda w: w != "")), JOB)
     phrases = stream.where(F.size("words") >= 2).withColumnRenamed("times", "a")
 
@@ -134,6 +148,6 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: int =
     around = inner.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     left = scored.join(around.hint("merge"), ["lang", "phrase"], "left").where(F.expr(f"longer IS NULL OR 100 * longer < {covered} * a"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
-    best = left.withColumn("rank", rank.cast("long")).where(F.col("rank") <= top)
+    best = left.withColumn("rank", rank).where(F.col("rank") <= top)
     sizes = stream.where("phrase = ''").select("lang", F.col("times").alias("n"))
-    return best.join(sizes, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    return best.join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
