@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import collocations, decontamination, ngrams, pieces, privacy, quality, repeats, simhash, tokenfiles, toxicity
+from tidemark.llm import collocations, decontamination, ngrams, pieces, privacy, quality, repeats, setlinks, simhash, tokenfiles, toxicity
 from tidemark.sources.tables import raw_table
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -72,3 +72,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def bound_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 phrases of two or three words of each language whose words are bound most strongly."""
     return collocations.collocations(raw_table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return setlinks.similar_documents(raw_table(spark, folder, "documents"))
