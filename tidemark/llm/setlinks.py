@@ -201,7 +201,7 @@ def linked_sets(sets: DataFrame, share: float) -> DataFrame:
     near = written(components_of_edges(_compared(forest_regions(once), "signature", alike_signatures, share)), JOB)
     groups = near.select(F.col("a").alias("name"), F.col("component").alias("group"))
     groups = written(groups.unionByName(groups.select(F.col("group").alias("name"), "group").distinct()), JOB)
-    found = sets.select("name", "members").join(groups, "name").groupBy("name", "group").agg(F.first("members").alias("members"))
+    found = sets.select("name", "members").hint("merge").join(groups, "name").groupBy("name", "group").agg(F.first("members").alias("members"))
     held = written(found.withColumn("region", F.xxhash64("group")), JOB)
     sizes = written(held.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("members")).alias("bytes")), JOB)
     blocks = f"greatest((n - 1) div {REGION}, bytes div {BLOCK_BYTES}) + 1"
