@@ -9,6 +9,8 @@ from compare import assert_same_rows
 from tidemark.functions.dates import parse_date_as
 from tidemark.plans import features, labels, layers, retention, silver
 from tidemark.sources import tables
+from tidemark.sources.files import parquet_scan
+from tidemark.sources.versions import VersionedTable
 
 WRITTEN = {
     ("silver", "loans"): silver.SILVER_LOANS_SQL, ("silver", "clickstream"): silver.SILVER_CLICKSTREAM_SQL,
@@ -30,20 +32,38 @@ def lake(spark, odd, tmp_path_factory):
 
 @pytest.mark.parametrize("layer, name", list(WRITTEN))
 def test_written_tables(spark, odd, lake, layer, name):
-    assert assert_same_rows(spark.read.parquet(layers.table_path(lake, layer, name)), WRITTEN[layer, name], odd) > 0
+    assert assert_same_rows(parquet_scan(spark, layers.table_path(lake, layer, name)), WRITTEN[layer, name], odd) > 0
 
 
-def test_purge_removes_every_spelling_once(spark, lake, tmp_path):
-    first, second = str(tmp_path / "first"), str(tmp_path / "second")
-    before = dt.date(2024, 1, 1)
-    report = retention.purge_customers(spark, lake, first, before).collect()
+def test_purge_removes_every_spelling_once(spark, lake, monkeypatch):
+    before, loans = dt.date(2024, 1, 1), layers.table_path(lake, "silver", "loans")
+    gone = {r.customer for r in retention.expired_customers(parquet_scan(spark, loans), before).collect()}
+    old = {t: parquet_scan(spark, layers.table_path(lake, *t)).count() for t in retention.EVERY_TABLE}
+
+    # A purge that stops leaves each table old or purged, and a rerun completes it.
+    write, calls = VersionedTable.write, []
+
+    def stopping(table, df):
+        calls.append(table)
+        if len(calls) == 6:
+            df.limit(3).write.parquet(f"{table.path}/_versions/stopped")
+            raise InterruptedError
+        return write(table, df)
+
+    monkeypatch.setattr(VersionedTable, "write", stopping)
+    with pytest.raises(InterruptedError):
+        retention.purge_customers(spark, lake, before)
+    sizes = {t: parquet_scan(spark, layers.table_path(lake, *t)).count() for t in retention.EVERY_TABLE}
+    assert sum(sizes[t] < old[t] for t in old) == 5 and sizes["silver", "loans"] == old["silver", "loans"]
+
+    report = retention.purge_customers(spark, lake, before).collect()
     assert len(report) == 11 and sum(r.removed for r in report) > 0
-    gone = {r.customer for r in retention.expired_customers(spark.read.parquet(f"{lake}/silver/loans"), before).collect()}
     for r in report:
-        left = spark.read.parquet(layers.table_path(first, r.layer, r.table))
+        left = parquet_scan(spark, layers.table_path(lake, r.layer, r.table))
         assert left.count() == r.kept
         assert not gone & {x[0] for x in left.select(F.lower(F.trim("Customer_ID"))).distinct().collect()}
-    assert all(r.removed == 0 for r in retention.purge_customers(spark, first, second, before).collect())
+    assert all(r.removed == 0 for r in retention.purge_customers(spark, lake, before).collect())
+    assert len(retention.purged_folders(spark, lake)) >= 11
 
 
 def test_declared_date_format(spark, ansi):

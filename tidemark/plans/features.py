@@ -206,11 +206,10 @@ def feature_store(spark: SparkSession, folder: str, out: str | None = None) -> D
 
 def ml_ready_dataset(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Build the feature store and label store and write their join, the training table."""
-    root = out or tables.run_folder(spark, "gold")
     loans = tables.checkpointed(clean_loans(tables.raw_loans(spark, folder)))
-    labels = _write(spark, create_loan_labels(loans), "gold", "label_store", root)
-    features = _write(spark, feature_store_frame(spark, folder, loans=loans), "gold", "feature_store", root)
-    return _write(spark, ml_ready_of(features, labels), "gold", "ml_ready_dataset", root)
+    labels = _write(spark, create_loan_labels(loans), "gold", "label_store", out)
+    features = _write(spark, feature_store_frame(spark, folder, loans=loans), "gold", "feature_store", out)
+    return _write(spark, ml_ready_of(features, labels), "gold", "ml_ready_dataset", out)
 
 
 # SQL statement (DuckDB) of the point-in-time features; the as-of step uses DuckDB's ASOF JOIN.

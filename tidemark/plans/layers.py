@@ -1,15 +1,13 @@
 """Bronze, silver and gold layer jobs of the loan-book pipeline.
 
-Layout under an output root: ``<root>/<layer>/<table>``, one unpartitioned
-Parquet table each. Every job replaces the tables it owns (write mode
-``overwrite``) and never appends, so a rerun, also after a stop or a failure
-part-way, leaves exactly the tables of one clean run. Other files under the
-root are left alone: the jobs never delete the root or anything they did not
-write.
-
-Reports are built lazily from the written tables (a union of one-row
-aggregates), so counting scans the written Parquet files instead of running a
-plan a second time, and no rows pass through the Python driver.
+Layout under an output root: ``<root>/<layer>/<table>``, one versioned Parquet
+table each (:mod:`tidemark.sources.versions`). Every job replaces the tables it
+owns and never appends. A new table counts once it is complete, so a job that
+stops part-way leaves each table as it was or as it should be, and a rerun
+leaves the tables of one clean run.
+
+CSV lines that don't fit their schema land in ``<root>/quarantine/<table>``.
+Reports take the row counts from the write itself; no table is read to count it.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,9 +23,10 @@ from tidemark.plans.features import applications_of, feature_store_of, ml_ready_
 from tidemark.plans.labels import create_loan_labels
 from tidemark.plans.silver import clean_table
 from tidemark.sources import tables
-from tidemark.sources.files import csv_ingest, parquet_scan, write_and_read_back
+from tidemark.sources.files import csv_ingest, parquet_overwrite, parquet_scan
 
-BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
+BRONZE, SILVER, GOLD, QUARANTINE = "bronze", "silver", "gold", "quarantine"
+BAD_LINE = "bad_line"
 # Landing tables in the order the pipeline lands them.
 SOURCE_TABLES = ("clickstream", "attributes", "financials", "loans")
 FEATURE_KEYS = 2
@@ -37,16 +36,19 @@ def table_path(root: str, layer: str, table: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{table}"
 
 
-def _report(tables: Mapping[tuple[str, str], DataFrame], features: Mapping[str, int] | None = None,
-            with_layer: bool = True, with_features: bool = False) -> DataFrame:
-    parts = []
-    for (layer, name), df in tables.items():
-        agg = df.agg(F.count(F.lit(1)).alias("rows"))
-        cols = ([F.lit(layer).alias("layer")] if with_layer else []) + [F.lit(name).alias("table"), F.col("rows")]
-        if with_features:
-            cols.append(F.lit((features or {}).get(name)).cast("int").alias("features"))
-        parts.append(agg.select(*cols))
-    return reduce(DataFrame.unionByName, parts)
+def land_csv(spark: SparkSession, path: str, schema: StructType | str, table: str, quarantine: str) -> int:
+    """Write the lines of the CSV files at ``path`` that fit ``schema`` to ``table``, the others to ``quarantine``.
+
+    Returns the number of rows in ``table``. A quarantined row holds the whole line
+    in ``bad_line``. Files are read a second time only if there is such a line.
+    """
+    lines, seen = csv_ingest(spark, path, schema, bad_line=BAD_LINE), Observation()
+    bad = F.col(BAD_LINE).isNotNull()
+    sound = lines.observe(seen, F.count_if(bad).alias("bad")).where(~bad).drop(BAD_LINE)
+    rows = parquet_overwrite(sound, table)
+    # All columns are written with the line: Spark judges a line by the columns it is asked for.
+    parquet_overwrite(lines.where(bad) if seen.get["bad"] else lines.limit(0), quarantine)
+    return rows
 
 
 def bronze_load(
@@ -55,18 +57,23 @@ def bronze_load(
     root: str,
     schemas: Mapping[str, StructType] | None = None,
 ) -> DataFrame:
-    """Land each CSV file (by bronze table name) as a bronze Parquet table, unchanged.
+    """Land CSV files (by bronze table name) as bronze Parquet tables, unchanged.
 
-    With a schema per table the CSV is read in one pass; otherwise types are
-    inferred. Returns (table, rows) of the landed tables.
+    With a schema for a table its files are read in one pass, columns are matched by
+    name and malformed lines are set aside; otherwise types are inferred. Returns
+    (table, rows) of the landed tables.
     """
-    landed = {}
+    landed = []
     for name in SOURCE_TABLES:
         if name not in csv_paths:
             continue
-        raw = csv_ingest(spark, csv_paths[name], (schemas or {}).get(name))
-        landed[(BRONZE, name)] = write_and_read_back(spark, raw, table_path(root, BRONZE, name))
-    return _report(landed, with_layer=False)
+        schema, path = (schemas or {}).get(name), table_path(root, BRONZE, name)
+        if schema is None:
+            rows = parquet_overwrite(csv_ingest(spark, csv_paths[name]), path)
+        else:
+            rows = land_csv(spark, csv_paths[name], schema, path, table_path(root, QUARANTINE, name))
+        landed.append((name, rows))
+    return spark.createDataFrame(landed, "table string, rows long")
 
 
 def silver_build(spark: SparkSession, bronze_root: str, root: str, date_format: str | None = None) -> DataFrame:
@@ -75,42 +82,39 @@ def silver_build(spark: SparkSession, bronze_root: str, root: str, date_format:
     ``date_format`` declares how dates are written, if not as usual. Returns
     (table, rows) of the written silver tables.
     """
-    written = {}
+    built = []
     for name in SOURCE_TABLES:
         bronze = parquet_scan(spark, table_path(bronze_root, BRONZE, name))
-        written[(SILVER, name)] = write_and_read_back(
-            spark, clean_table(bronze, name, date_format), table_path(root, SILVER, name)
-        )
-    return _report(written, with_layer=False)
+        built.append((name, parquet_overwrite(clean_table(bronze, name, date_format), table_path(root, SILVER, name))))
+    return spark.createDataFrame(built, "table string, rows long")
 
 
-def gold_tables(spark: SparkSession, silver_root: str, root: str) -> dict[str, DataFrame]:
-    """Write label_store, feature_store and ml_ready_dataset from the silver tables
-    and return the written tables. Each gold plan runs once: the training table
-    joins the two written stores rather than re-running their plans."""
+def gold_build(spark: SparkSession, silver_root: str, root: str) -> DataFrame:
+    """Write label_store, feature_store and ml_ready_dataset from the silver tables.
+
+    Each gold plan runs once: the training table joins the two written stores
+    rather than re-running their plans. Returns (table, rows, features) of the
+    written tables, where features is the feature store's column count less its two
+    keys.
+    """
     silver = {n: parquet_scan(spark, table_path(silver_root, SILVER, n)) for n in SOURCE_TABLES}
-    labels = write_and_read_back(
-        spark, create_loan_labels(silver["loans"]), table_path(root, GOLD, "label_store")
-    )
     spine = applications_of(silver["loans"]).where(F.col("application_date").isNotNull())
-    features = write_and_read_back(
-        spark,
-        feature_store_of(spine, silver["clickstream"], silver["attributes"], silver["financials"]),
-        table_path(root, GOLD, "feature_store"),
-    )
-    training = write_and_read_back(
-        spark, ml_ready_of(features, labels), table_path(root, GOLD, "ml_ready_dataset")
-    )
-    return {"label_store": labels, "feature_store": features, "ml_ready_dataset": training}
+    plans = {
+        "label_store": lambda: create_loan_labels(silver["loans"]),
+        "feature_store": lambda: feature_store_of(spine, silver["clickstream"], silver["attributes"], silver["financials"]),
+        "ml_ready_dataset": lambda: ml_ready_of(gold_table(spark, root, "feature_store"), gold_table(spark, root, "label_store")),
+    }
+    built = []
+    for name, plan in plans.items():
+        df = plan()
+        features = len(df.columns) - FEATURE_KEYS if name == "feature_store" else None
+        built.append((name, parquet_overwrite(df, table_path(root, GOLD, name)), features))
+    return spark.createDataFrame(built, "table string, rows long, features int")
 
 
-def gold_build(spark: SparkSession, silver_root: str, root: str) -> DataFrame:
-    """Build the gold tables; returns (table, rows, features) of the written tables,
-    where features is the feature store's column count less its two keys."""
-    gold = gold_tables(spark, silver_root, root)
-    n_features = {"feature_store": len(gold["feature_store"].columns) - FEATURE_KEYS}
-    return _report({(GOLD, n): df for n, df in gold.items()}, n_features, with_layer=False,
-                   with_features=True)
+def gold_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The current version of a gold table."""
+    return parquet_scan(spark, table_path(root, GOLD, name))
 
 
 def full_refresh(
@@ -130,16 +134,6 @@ def full_refresh(
     return reduce(DataFrame.unionByName, [bronze, silver, gold]).select("layer", "table", "rows")
 
 
-def table_stats_of(bronze: Mapping[str, DataFrame], gold: Mapping[str, DataFrame]) -> DataFrame:
-    """Row counts of bronze and gold tables, plus the feature store's feature count."""
-    tables = {(BRONZE, n): df for n, df in bronze.items()}
-    tables.update({(GOLD, n): df for n, df in gold.items()})
-    n_features = {}
-    if "feature_store" in gold:
-        n_features["feature_store"] = len(gold["feature_store"].columns) - FEATURE_KEYS
-    return _report(tables, n_features, with_layer=True, with_features=True)
-
-
 def table_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the raw tables in ``folder`` taken as bronze, and of the gold
     tables built from them, with the feature store's feature count. The cleaned
@@ -154,4 +148,11 @@ def table_stats(spark: SparkSession, folder: str) -> DataFrame:
         feature_store_of(spine, silver["clickstream"], silver["attributes"], silver["financials"])
     )
     gold = {"label_store": labels, "feature_store": features, "ml_ready_dataset": ml_ready_of(features, labels)}
-    return table_stats_of(raw, gold)
+    counted = [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("table"), "rows",
+            F.lit(len(df.columns) - FEATURE_KEYS if name == "feature_store" else None).cast("int").alias("features"),
+        )
+        for layer, found in ((BRONZE, raw), (GOLD, gold)) for name, df in found.items()
+    ]
+    return reduce(DataFrame.unionByName, counted)

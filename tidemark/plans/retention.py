@@ -1,15 +1,17 @@
 """Retention: remove customers whose loans ended long ago from every layer.
 
-The purge reads one complete output root and writes another. The old root is
-never touched, so a stop leaves it whole; running again replaces what was
-written so far. When the purge has ended, point readers to the new root and
-delete the old one, which still holds the personal data.
+Each table is switched to a version without them once that version is complete,
+so a stop leaves every table whole, old or purged. The cleaned ledger, which
+tells who has expired, comes last; so a rerun after a stop finds the same
+customers and ends the purge, and a further one removes nothing.
+
+The versions before the purge still hold the personal data until their folders
+are deleted. :func:`purged_folders` lists them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +19,15 @@ from pyspark.sql import functions as F
 from tidemark.plans import layers
 from tidemark.plans.features import KEY
 from tidemark.sources import tables
-from tidemark.sources.files import parquet_scan, write_and_read_back
+from tidemark.sources.files import parquet_scan
+from tidemark.sources.versions import VersionedTable
 
 EVERY_TABLE = (
     *[(layer, name) for layer in (layers.BRONZE, layers.SILVER) for name in layers.SOURCE_TABLES],
     *[(layers.GOLD, name) for name in ("label_store", "feature_store", "ml_ready_dataset")],
 )
+# The table that tells who has expired.
+LEDGER = (layers.SILVER, "loans")
 
 
 def _same_customer(key: Column) -> Column:
@@ -36,23 +41,21 @@ def expired_customers(silver_loans: DataFrame, before: dt.date) -> DataFrame:
     return latest.where(F.col("last") < F.lit(before)).select("customer")
 
 
-def purge_customers(spark: SparkSession, root: str, purged_root: str, before: dt.date) -> DataFrame:
-    """Write the 11 tables under ``root`` to ``purged_root`` without expired customers.
+def purge_customers(spark: SparkSession, root: str, before: dt.date) -> DataFrame:
+    """Rewrite the 11 tables under ``root`` without expired customers.
 
     Returns (layer, table, removed, kept).
     """
-    if root.rstrip("/") == purged_root.rstrip("/"):
-        raise ValueError("the purged tables need a root of their own")
-    loans = parquet_scan(spark, layers.table_path(root, layers.SILVER, "loans"))
-    expired = tables.written(expired_customers(loans, before), "expired")
+    expired = tables.written(expired_customers(parquet_scan(spark, layers.table_path(root, *LEDGER)), before), "expired")
     report = []
-    for layer, name in EVERY_TABLE:
-        old = parquet_scan(spark, layers.table_path(root, layer, name))
-        kept = old.join(expired, _same_customer(old[KEY]) == expired["customer"], "left_anti")
-        new = write_and_read_back(spark, kept, layers.table_path(purged_root, layer, name))
-        rows = old.select(F.lit(1).alias("had"), F.lit(0).alias("kept")).unionAll(new.select(F.lit(0), F.lit(1)))
-        total = lambda c: F.coalesce(F.sum(c), F.lit(0))
-        report.append(rows.agg(
-            F.lit(layer).alias("layer"), F.lit(name).alias("table"), (total("had") - total("kept")).alias("removed"), total("kept").alias("kept")
-        ))
-    return reduce(DataFrame.unionByName, report)
+    for layer, name in [t for t in EVERY_TABLE if t != LEDGER] + [LEDGER]:
+        table = VersionedTable(layers.table_path(root, layer, name))
+        old, before_rows = table.read(spark), table.rows(spark)
+        kept = table.write(old.join(expired, _same_customer(old[KEY]) == expired["customer"], "left_anti")).rows
+        report.append((layer, name, before_rows - kept, kept))
+    return spark.createDataFrame(report, "layer string, table string, removed long, kept long")
+
+
+def purged_folders(spark: SparkSession, root: str) -> list[str]:
+    """Folders with earlier versions of the tables under ``root``, to be deleted by their owner after a purge."""
+    return [f for layer, name in EVERY_TABLE for f in VersionedTable(layers.table_path(root, layer, name)).superseded(spark)]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators.cleaning import apply_rule_set, clean_by_name
 from tidemark.plans import rules, sqltext
 from tidemark.sources import tables
-from tidemark.sources.files import write_and_read_back
+from tidemark.sources.files import parquet_overwrite, parquet_scan
 
 
 def clean_clickstream(raw: DataFrame) -> DataFrame:
@@ -46,8 +46,10 @@ def clean_table(raw: DataFrame, table: str, date_format: str | None = None) -> D
 
 
 def _write(spark: SparkSession, df: DataFrame, job: str, table: str, out: str | None) -> DataFrame:
-    root = out or tables.run_folder(spark, job)
-    return write_and_read_back(spark, df, f"{root}/{table}")
+    if out is None:
+        return tables.written(df, job)
+    parquet_overwrite(df, f"{out}/{table}")
+    return parquet_scan(spark, f"{out}/{table}")
 
 
 def silver_loans(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
