@@ -1,6 +1,8 @@
 """The as-of join against its brute-force definition (pair, filter, rank)."""
 
+import contextlib
 import datetime as dt
+import io
 import random
 
 from pyspark.sql import Window
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from compare import normalize
 from tidemark.operators.asof import asof_join, filter_not_after, latest_snapshot_dates
 from tidemark.operators.dedup import latest_per_key
+from tidemark.plans import features
 from tidemark.plans.features import applications_of
 from tidemark.plans.silver import clean_financials, clean_loans
 from tidemark.sources import tables
@@ -92,3 +95,21 @@ def test_latest_per_key_breaks_ties_by_other_columns(spark):
     )
     got = {tuple(r) for r in latest_per_key(df, ["k"], "d").collect()}
     assert got == {("a", dt.date(2023, 1, 2), 3)}
+
+
+def test_history_moves_whole_at_most_once(spark, sf001):
+    """Without broadcasts, only the semi-join reads all rows of a history with all their columns."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            features.financial_features(spark, sf001).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    lines = plan.getvalue().splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "Monthly_Balance" in line)
+    # Going up from the only wide scan, the first shuffle leads to the semi-join.
+    above = [line for line in lines[:scan][::-1] if "Exchange" in line or "LeftSemi" in line]
+    assert "Exchange" in above[0] and "LeftSemi" in above[1]
+    assert sum("FileScan" in line and "Monthly_Balance" in line for line in lines) == 1

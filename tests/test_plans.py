@@ -3,7 +3,9 @@
 import contextlib
 import io
 
+from tidemark.operators import asof
 from tidemark.plans import features, quality, reports
+from tidemark.sources.tables import written
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -15,12 +17,18 @@ def _plan(df):
     return out.getvalue()
 
 
-def test_feature_store_plan(spark, sf001):
+def _windows(plan):
+    return sum(1 for line in plan.splitlines() if line.lstrip(" :+-*()0123456789").startswith("Window ["))
+
+
+def test_feature_store_plan(spark, sf001, monkeypatch):
+    dates = []
+    monkeypatch.setattr(asof, "written", lambda df, job: dates.append(_plan(df)) or written(df, job))
     plan = _plan(features.feature_store_frame(spark, sf001))
     for node in FORBIDDEN:
-        assert node not in plan
-    # The three sources are resolved by a single window pass.
-    assert sum(1 for line in plan.splitlines() if line.lstrip(" :+-*()0123456789").startswith("Window [")) == 1
+        assert node not in plan and node not in dates[0]
+    # The three sources are resolved by a single window pass, whose dates are written once.
+    assert len(dates) == 1 and _windows(dates[0]) == 1 and _windows(plan) == 0
 
 
 def test_reports_prune_columns(spark, sf001):

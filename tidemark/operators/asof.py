@@ -6,21 +6,22 @@ same-day snapshot counts, there is no age limit, and the chosen row is taken
 whole. Ties on the snapshot date go to the snapshot that comes first when its
 other columns are sorted ascending, NULLs last.
 
-Plan, designed so that no task ever holds all the rows of one entity:
-
-1. Each snapshot table is reduced to one row per (entity, date) with the
-   tie-break order (partial aggregation before the shuffle, see
-   :mod:`tidemark.operators.dedup`).
-2. The distinct (entity, date) keys of the spine and of every source are
-   unioned and scanned once by a window partitioned by entity and ordered by
-   date, which carries forward the latest snapshot date of each source. A
-   partition holds one row per distinct date of an entity, which is bounded by
-   the calendar however many rows the entity has.
-3. The chosen rows are fetched with equi-joins on (entity, chosen date). The
-   snapshot side of each join is already hash-partitioned on that key by step 1,
-   so only the small spine side is shuffled; Spark's adaptive execution turns
-   the join into a broadcast when the runtime size allows it and splits skewed
-   spine partitions.
+Plan, designed so that no task ever holds all the rows of one entity and few
+rows ever move whole:
+
+1. The distinct (entity, date) keys of the spine and of every source, read
+   without the other columns, are unioned and scanned once by a window partitioned
+   by entity and ordered by date, which carries forward the latest snapshot date of
+   each source. A partition holds one row per distinct date of an entity, which is
+   bounded by the calendar however many rows the entity has. The chosen dates are
+   written down, since every source needs them.
+2. Only rows at a chosen (entity, date) are fetched: a semi-join drops the rest of
+   the history before anything else is done to it, so a history moves at most once
+   with all its columns, and not at all while the chosen dates are small enough for
+   Spark to broadcast.
+3. The rows left are reduced to one per (entity, date) with the tie-break order
+   (partial aggregation before the shuffle, see :mod:`tidemark.operators.dedup`) and
+   joined to the spine.
 
 Compared with pairing every snapshot with every application of the entity and
 ranking the pairs, the intermediate size is snapshots plus applications rather
@@ -29,7 +30,7 @@ than their product.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -37,6 +38,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import dedup_by_key
+from tidemark.sources.tables import written
 
 _KIND_SNAPSHOT = 0
 _KIND_SPINE = 1
@@ -53,7 +55,9 @@ class AsofSource:
     ``columns`` selects the snapshot columns to output (default: every column
     except the entity keys and ``time``); ``tiebreak`` orders snapshots tied on
     the date (default: every other column in table order). ``time_alias``, when
-    set, also outputs the chosen snapshot date under that name.
+    set, also outputs the chosen snapshot date under that name. ``at``, when set,
+    returns the rows of ``df`` at given (entity, ``time``) keys: a source that is
+    cleaned on the way drops the other rows before it cleans them.
     """
 
     name: str
@@ -62,6 +66,7 @@ class AsofSource:
     columns: Sequence[str] | None = None
     tiebreak: Sequence[str] | None = None
     time_alias: str | None = None
+    at: Callable[[DataFrame], DataFrame] | None = None
 
 
 def filter_not_after(df: DataFrame, time: str, cutoff: str) -> DataFrame:
@@ -69,13 +74,16 @@ def filter_not_after(df: DataFrame, time: str, cutoff: str) -> DataFrame:
     return df.where(F.col(time) <= F.col(cutoff))
 
 
+def _dated(snapshots: DataFrame, by: Sequence[str], time: str) -> DataFrame:
+    """Rows with an entity and a date."""
+    return snapshots.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in [*by, time]]))
+
+
 def one_snapshot_per_date(
     snapshots: DataFrame, by: Sequence[str], time: str, tiebreak: Sequence[str] | None = None
 ) -> DataFrame:
     """Drop rows with a NULL key or date and keep one row per (entity, date)."""
-    keys = list(by) + [time]
-    cond = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    return dedup_by_key(snapshots.where(cond), keys, order_by=tiebreak)
+    return dedup_by_key(_dated(snapshots, by, time), [*by, time], order_by=tiebreak)
 
 
 def latest_snapshot_dates(
@@ -152,27 +160,26 @@ def asof_join_many(
     valid = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in by + [spine_time]])
     spine_valid = spine.where(valid) if how == "inner" else spine
 
-    picked: dict[str, DataFrame] = {}
-    for s in sources:
-        picked[s.name] = one_snapshot_per_date(s.df, by, s.time, s.tiebreak)
-
     keys = spine_valid.where(valid).select(*by, spine_time)
     if not spine_unique:
         keys = keys.distinct()
+    dated = {s.name: _dated(s.df, by, s.time) for s in sources}
     dates = latest_snapshot_dates(
-        keys, {n: p.select(*by, s.time) for (n, p), s in zip(picked.items(), sources)},
+        keys, {s.name: dated[s.name].select(*by, s.time).distinct() for s in sources},
         by, spine_time, {s.name: s.time for s in sources},
     )
     if how == "inner":
         dates = dates.where(reduce(lambda a, b: a & b, [F.col(s.name).isNotNull() for s in sources]))
 
-    result = dates
+    result = dates = written(dates, "asof_dates")
     for s in sources:
-        p = picked[s.name]
+        chosen = f"_chosen_{s.name}"
+        wanted = dates.select(*by, F.col(s.name).alias(s.time)).distinct()
+        rows = s.at(wanted) if s.at else dated[s.name].join(wanted, [*by, s.time], "left_semi")
+        p = one_snapshot_per_date(rows, by, s.time, s.tiebreak)
         take = list(s.columns) if s.columns is not None else [
             c for c in p.columns if c not in by and c != s.time
         ]
-        chosen = f"_chosen_{s.name}"
         right = p.select(*by, F.col(s.time).alias(chosen), *take)
         result = result.withColumnRenamed(s.name, chosen).join(right, by + [chosen], how)
         if s.time_alias:
@@ -199,11 +206,12 @@ def asof_join(
     how: str = "inner",
     time_alias: str | None = None,
     spine_unique: bool = False,
+    at: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Backward, inclusive as-of join of ``spine`` with one snapshot table.
 
     Output: the spine's columns, then the chosen snapshot's ``columns`` (default:
-    all but the entity keys and ``snapshot_time``).
+    all but the entity keys and ``snapshot_time``). ``at`` is that of :class:`AsofSource`.
     """
-    src = AsofSource("snap", snapshots, snapshot_time, columns, tiebreak, time_alias)
+    src = AsofSource("snap", snapshots, snapshot_time, columns, tiebreak, time_alias, at)
     return asof_join_many(spine, [src], by, spine_time, how=how, spine_unique=spine_unique)

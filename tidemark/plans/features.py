@@ -11,9 +11,12 @@ application.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.dates import parse_date
 from tidemark.functions.rules import guarded_ratio
 from tidemark.operators.asof import AsofSource, asof_join, asof_join_many
 from tidemark.operators.cleaning import filter_equals
@@ -26,6 +29,7 @@ from tidemark.plans.silver import (
     clean_clickstream,
     clean_financials,
     clean_loans,
+    clean_table,
 )
 from tidemark.sources import tables
 
@@ -71,46 +75,65 @@ def _financial_columns(silver_fin: DataFrame) -> list[str]:
     return [c for c in silver_fin.columns if c not in (KEY, "snapshot_date")]
 
 
+Fetch = Callable[[DataFrame], DataFrame]
+
+
+def cleaned_at(raw: DataFrame, table: str) -> Fetch:
+    """Cleaned rows of a raw snapshot table at wanted customers and dates; the others are dropped before cleaning."""
+    day = parse_date("snapshot_date", raw.schema["snapshot_date"].dataType)
+
+    def fetch(wanted: DataFrame) -> DataFrame:
+        keys = wanted.select(F.col(KEY).alias("_wanted_key"), F.col("snapshot_date").alias("_wanted_date"))
+        return clean_table(raw.join(keys, (F.col(KEY) == F.col("_wanted_key")) & (day == F.col("_wanted_date")), "left_semi"), table)
+
+    return fetch
+
+
 def feature_sources(
-    click: DataFrame, attr: DataFrame, fin: DataFrame, with_dates: bool = False
+    click: DataFrame, attr: DataFrame, fin: DataFrame, with_dates: bool = False, fetch: Mapping[str, Fetch] | None = None
 ) -> list[AsofSource]:
-    """The three snapshot sources of the feature store, with the columns each contributes."""
+    """The three snapshot sources of the feature store, with the columns each contributes.
+
+    ``fetch`` has a :func:`cleaned_at` by source name where the sources are cleaned on the way.
+    """
+    found = {
+        "clickstream": (click, _clickstream_columns(click), "click_date"),
+        "attributes": (attr, list(ATTRIBUTE_FEATURES), "attr_date"),
+        "financials": (fin, _financial_columns(fin), "fin_date"),
+    }
     return [
-        AsofSource("clickstream", click, columns=_clickstream_columns(click),
-                   time_alias="click_date" if with_dates else None),
-        AsofSource("attributes", attr, columns=list(ATTRIBUTE_FEATURES),
-                   time_alias="attr_date" if with_dates else None),
-        AsofSource("financials", fin, columns=_financial_columns(fin),
-                   time_alias="fin_date" if with_dates else None),
+        AsofSource(name, df, columns=columns, time_alias=date if with_dates else None, at=(fetch or {}).get(name))
+        for name, (df, columns, date) in found.items()
     ]
 
 
-def clickstream_features_of(spine: DataFrame, click: DataFrame) -> DataFrame:
+def clickstream_features_of(spine: DataFrame, click: DataFrame, at: Fetch | None = None) -> DataFrame:
     """Clickstream ``fe_*`` counters as of each application."""
     return asof_join(spine, click, KEY, "application_date",
-                     columns=_clickstream_columns(click), spine_unique=True)
+                     columns=_clickstream_columns(click), spine_unique=True, at=at)
 
 
-def attribute_features_of(spine: DataFrame, attr: DataFrame) -> DataFrame:
+def attribute_features_of(spine: DataFrame, attr: DataFrame, at: Fetch | None = None) -> DataFrame:
     """Age, Occupation and SSN_valid as of each application (no personal data)."""
     return asof_join(spine, attr, KEY, "application_date",
-                     columns=list(ATTRIBUTE_FEATURES), spine_unique=True)
+                     columns=list(ATTRIBUTE_FEATURES), spine_unique=True, at=at)
 
 
-def financial_features_of(spine: DataFrame, fin: DataFrame) -> DataFrame:
+def financial_features_of(spine: DataFrame, fin: DataFrame, at: Fetch | None = None) -> DataFrame:
     """Financial columns as of each application, with the five ratios appended."""
     joined = asof_join(spine, fin, KEY, "application_date",
-                       columns=_financial_columns(fin), spine_unique=True)
+                       columns=_financial_columns(fin), spine_unique=True, at=at)
     return create_financial_ratios(joined)
 
 
 def feature_store_of(
-    spine: DataFrame, click: DataFrame, attr: DataFrame, fin: DataFrame, with_dates: bool = False
+    spine: DataFrame, click: DataFrame, attr: DataFrame, fin: DataFrame, with_dates: bool = False,
+    fetch: Mapping[str, Fetch] | None = None,
 ) -> DataFrame:
     """Applications found in all three sources with their features; the date
     column is named ``loan_start_date``. One window pass resolves the snapshot
     dates of all three sources at once."""
-    joined = asof_join_many(spine, feature_sources(click, attr, fin, with_dates), KEY,
+    joined = asof_join_many(spine, feature_sources(click, attr, fin, with_dates, fetch), KEY,
                             "application_date", how="inner", spine_unique=True)
     dates = ["click_date", "attr_date", "fin_date"] if with_dates else []
     features = [
@@ -155,20 +178,20 @@ def _dated_spine(spark: SparkSession, folder: str) -> DataFrame:
 
 def clickstream_features(spark: SparkSession, folder: str) -> DataFrame:
     """Point-in-time clickstream counters of every application."""
-    click = clean_clickstream(tables.raw_clickstream(spark, folder))
-    return clickstream_features_of(_dated_spine(spark, folder), click)
+    raw = tables.raw_clickstream(spark, folder)
+    return clickstream_features_of(_dated_spine(spark, folder), clean_clickstream(raw), cleaned_at(raw, "clickstream"))
 
 
 def attribute_features(spark: SparkSession, folder: str) -> DataFrame:
     """Point-in-time customer attributes of every application."""
-    attr = clean_attributes(tables.raw_attributes(spark, folder))
-    return attribute_features_of(_dated_spine(spark, folder), attr)
+    raw = tables.raw_attributes(spark, folder)
+    return attribute_features_of(_dated_spine(spark, folder), clean_attributes(raw), cleaned_at(raw, "attributes"))
 
 
 def financial_features(spark: SparkSession, folder: str) -> DataFrame:
     """Point-in-time financial snapshot and ratios of every application."""
-    fin = clean_financials(tables.raw_financials(spark, folder))
-    return financial_features_of(_dated_spine(spark, folder), fin)
+    raw = tables.raw_financials(spark, folder)
+    return financial_features_of(_dated_spine(spark, folder), clean_financials(raw), cleaned_at(raw, "financials"))
 
 
 def financial_ratios(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,7 +209,8 @@ def feature_store_frame(
     spine = applications_of(loans if loans is not None else silver_loans).where(
         F.col("application_date").isNotNull()
     )
-    return feature_store_of(spine, click, attr, fin, with_dates)
+    raw = {name: tables.raw_table(spark, folder, tables.RAW_TABLES[name]) for name in ("clickstream", "attributes", "financials")}
+    return feature_store_of(spine, click, attr, fin, with_dates, {name: cleaned_at(df, name) for name, df in raw.items()})
 
 
 def training_frame(spark: SparkSession, folder: str) -> DataFrame:
