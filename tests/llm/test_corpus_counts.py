@@ -13,12 +13,12 @@ from tidemark.llm import ngrams, repeats, simhash
 def test_fluency_equals_plain_counting(corpus):
     rows = [r for r in corpus.collect()]
     padded = [["<s>", "<s>", *(r.text or "").split()] for r in rows]
-    grams = [collections.Counter(tuple(w[i - n + 1 : i + 1]) if n else () for i in range(len(w)) for n in range(4) if i - n + 1 >= 0 or not n) for w in padded]
+    grams = [collections.Counter(tuple(w[i - n + 1 : i + 1]) if n else () for i in range(len(w)) for n in range(4) if (i - n + 1 >= 0 if n else i > 1)) for w in padded]
     total = sum(grams, collections.Counter())
     want = collections.Counter()
     for r, words, own in zip(rows, padded, grams):
         others = lambda i, n: total[tuple(words[i - n + 1 : i + 1]) if n else ()] - own[tuple(words[i - n + 1 : i + 1]) if n else ()]
-        score, size = 0.0, max(1, others(0, 0))
+        score, size = 0.0, max(1, others(2, 0))
         for i in range(2, len(words)):
             n = next((n for n in (3, 2, 1) if others(i, n) > 0), 0)
             share = others(i, n) / (others(i - 1, n - 1) if n > 1 else size) if n else 1 / size

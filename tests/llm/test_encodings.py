@@ -13,20 +13,22 @@ from tidemark.llm import pieces, tokenfiles
 def test_token_files_match_the_library(corpus, vocabularies):
     path = f"{vocabularies}/byte_bpe_50k.json"
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
     want, start = [], 0
     for row in sorted(corpus.collect(), key=lambda r: r.doc_id):
         ids = np.array([*library.encode(row.text or "", add_special_tokens=False).ids, 2], "<u4")
         want.append((row.doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
-    got = tokenfiles.token_file_index(corpus, path).collect()
+    marked = corpus.where("doc_id = 6").selectExpr("99L AS doc_id", "'end<|endoftext|> of it' AS text")
+    ids = [*library.encode("end<|endoftext|> of it", add_special_tokens=False).ids, 2]
+    assert 50256 in ids
+    want.append((99, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
+    got = tokenfiles.token_file_index(corpus.select("doc_id", "text").unionByName(marked), path).collect()
     assert sorted(map(tuple, got)) == want
 
 
 def test_words_encode_as_in_their_text(vocabularies):
     path = f"{vocabularies}/byte_bpe_50k.json"
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
     pieces_of_text = ["a", "'s", " ", "  ", "\n", "\t", "\r\n", "12", "é", "\u00a0", "\u3000", "\x1c", "\x85", "<|endoftext|>", "語", "--", "Ġ", "😀"]
     draw = random.Random(1)
     texts = ["".join(draw.choices(pieces_of_text, k=draw.randrange(12))) for _ in range(3000)] + [" ", ""]

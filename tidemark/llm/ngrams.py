@@ -26,7 +26,7 @@ from tidemark.sources.tables import written
 
 ORDER = 3
 BACKOFF = 0.4
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 2_500_000
 JOB = "ngrams"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 START = np.uint64(1)
@@ -52,9 +52,11 @@ def block_ngrams(texts: list[str], order: int, bits: int = 64) -> tuple[np.ndarr
     words_at = np.full(len(text_of), START)
     words_at[place] = hashes[codes] if len(codes) else words_at[place]
     grams = np.zeros((order + 1, len(text_of)), np.uint64)
+    grams[0] = ~np.uint64(0)  # start marks are no words of the corpus
+    grams[0, place] = 0
     opening = np.concatenate(([True], text_of[1:] != text_of[:-1]))[: len(text_of)]
     for n in range(1, order + 1):
-        context = np.roll(grams[n - 1], 1)
+        context = np.roll(grams[n - 1] if n > 1 else np.zeros_like(grams[0]), 1)
         context[opening] = 0
         grams[n] = _mixed(context, words_at + np.uint64(n))
     return grams >> np.uint64(64 - bits), text_of
@@ -76,7 +78,7 @@ def _scored(order: int, bits: int):
         place = place.reshape(grams.shape)
         _, pair, own = np.unique(text_of * len(totals) + place, return_inverse=True, return_counts=True)
         others = (totals[place] - own[pair].reshape(place.shape)).astype(float)
-        size = np.maximum(others[0], 1)
+        size = np.maximum(others[0], 1)  # at words; start marks are left out below
         value = np.log(BACKOFF**order / size)  # a word that no other document has
         for n in range(1, order + 1):
             context = np.concatenate(([1.0], others[n - 1, :-1])) if n > 1 else size

@@ -49,6 +49,8 @@ class WordEncoder:
     A byte-level vocabulary never joins characters across a space that a word
     follows, so words encode alone, with their space. The cache names a word
     without that space; the start of a text, which has none, is named with one.
+    Texts that hold a token added to the vocabulary, such as ``<|endoftext|>``, are
+    encoded whole, since the library cuts them there.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -56,7 +58,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or r"(?!)")
         self.opens_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.opens_word[[i for piece, i in self.tokenizer.get_vocab().items() if piece.startswith(SPACE_PIECE)]] = True
         self.words = WordCache(self._word_ids)
@@ -77,12 +80,15 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian uint32."""
-        split = []
-        for text in texts:
+        split, whole = [], {i: self._ids([t])[0].tobytes() for i, t in enumerate(texts) if self.added.search(t)}
+        for i, text in enumerate(texts):
+            if i in whole:
+                split.append([])
+                continue
             words = WORD_SPACE.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
             words[0] = " " + words[0]
             split.append(words)
-        return self.words.codes(split)
+        return [whole.get(i, code) for i, code in enumerate(self.words.codes(split))]
 
 
 @functools.cache
