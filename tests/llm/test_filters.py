@@ -67,7 +67,48 @@ def test_decontamination_equals_comparing_all(spark, corpus):
     found = decontamination.contaminated_documents(frame, spark.createDataFrame(items, "item_id long, text string"))
     assert sorted((r.doc_id, r.item_id, round(r.containment, 3)) for r in found.collect()) == [(1, 1, 1.0), (2, 1, 0.818), (5, 2, 1.0)]
     left = decontamination.without_contaminated(frame, spark.createDataFrame(items, "item_id long, text string"))
-    assert sorted(r.doc_id for r in left.where("doc_id IS NOT NULL").collect()) == [3, 4]
+    assert sorted(r.doc_id for r in left.collect()) == [3, 4]
+
+
+def test_leaks_equal_looking_for_every_item(spark, nothing):
+    rnd = random.Random(8)
+    draw = lambda n: [rnd.choice("abcdefgh") for _ in range(n)]
+    items = [(i, draw(rnd.choice([1, 2, 3, 4, 5, 6, 9, 14]))) for i in range(60)]
+    docs = []
+    for i in range(80):
+        words = draw(rnd.randint(0, 60))
+        for _, item in rnd.sample(items, 2):
+            at = rnd.randint(0, len(words))
+            words[at:at] = [w if rnd.random() > 0.04 else "z" for w in item]
+        docs.append((i // 2 * 2 if i % 8 else None, words))
+    runs = lambda words, n: {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
+    want, clean = {}, []
+    for doc_id, words in docs:
+        leaks = {}
+        for item_id, item in items:
+            n = min(5, len(item))
+            share = len(runs(item, n) & runs(words, n)) / len(runs(item, n))
+            if share >= 0.8:
+                leaks[item_id] = share
+        clean += [] if leaks else [(doc_id, " ".join(words))]
+        if doc_id is not None:
+            want.setdefault(doc_id, []).append(words)
+    # Rows with one doc_id count as one document here; each row is judged alone when documents are dropped.
+    shares = {}
+    for doc_id, texts in want.items():
+        for item_id, item in items:
+            n = min(5, len(item))
+            share = len(runs(item, n) & set().union(*(runs(t, n) for t in texts))) / len(runs(item, n))
+            if share >= 0.8:
+                shares[doc_id, item_id] = round(share, 6)
+    frame = spark.createDataFrame([(d, ", ".join(w), 1) for d, w in docs], "doc_id long, text string, key int")
+    tests = spark.createDataFrame([(i, " ".join(w).upper()) for i, w in items], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): round(r.containment, 6) for r in decontamination.contaminated_documents(frame, tests).collect()}
+    assert got == shares and any(len(item) < 5 for i, item in items for d in want if (d, i) in got)
+    left = decontamination.without_contaminated(frame, tests)
+    assert left.columns == frame.columns
+    assert sorted((r.doc_id or -1, r.text.replace(",", "")) for r in left.collect()) == sorted((d or -1, t) for d, t in clean)
+    assert decontamination.contaminated_documents(nothing, tests).count() == 0 == decontamination.contaminated_documents(frame, tests.limit(0)).count()
 
 
 def test_personal_data_equals_plain_matching(spark, nothing):
