@@ -81,5 +81,10 @@ def test_one_of_each_group_stays(corpus, nothing):
     kept = simhash.without_near_duplicates(corpus)
     assert kept.columns == corpus.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted({r.component_id for r in simhash.near_duplicate_groups(corpus).collect()})
+    # Two texts of one doc_id are two documents, and unnamed copies go like any other.
+    rows = [(1, "a b c d e"), (1, "v w x y z"), (None, "v w x y z"), (None, "k l m n o"), (None, "k l m n o"), (2, "a b c d e"), (1, "a b c d e")]
+    odd = corpus.sparkSession.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, fp int")
+    left = simhash.without_near_duplicates(odd).collect()
+    assert sorted(((r.doc_id or 0), r.text) for r in left) == [(0, "k l m n o"), (1, "a b c d e"), (1, "v w x y z")]
     for job in (simhash.near_duplicate_groups, repeats.remove_repeats, ngrams.backoff_scores):
         assert job(nothing).count() == 0

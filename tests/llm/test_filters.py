@@ -180,3 +180,10 @@ def test_pipeline_stages_keep_their_columns(spark, sf001):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, sf001).columns == docs.columns
     assert corpus_pipeline.run(spark, sf001).where("NOT restored").count() == 0
+
+
+def test_redaction_keeps_columns_of_any_name(spark):
+    # Made-up address.
+    rows = spark.createDataFrame([(1, "to a@b.org now", 7), (None, None, 8)], "doc_id long, text string, _spans int")
+    got = sorted(map(tuple, privacy.without_private_data(rows).collect()), key=str)
+    assert got == [(1, "to <EMAIL> now", 7), (None, None, 8)]

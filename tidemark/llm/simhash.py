@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.graph import components_of_edges
@@ -125,6 +125,21 @@ def linked_fingerprints(fingerprints: DataFrame, radius: int = 4) -> DataFrame:
     )
 
 
+def fingerprints(docs: DataFrame, shingle: int) -> Column:
+    """The fingerprint of each text of ``docs``."""
+    mark = F.pandas_udf(lambda texts: texts.map(lambda t: fingerprint_of(t, shingle)).astype("int64"), "long")
+    return mark(docs["text"])
+
+
+def _chosen(prints: DataFrame, first: Column, radius: int) -> DataFrame:
+    """(fp, chosen) for each fingerprint of ``prints``: the smallest ``first`` of all rows in its group."""
+    own = written(prints.groupBy("fp").agg(F.min(first).alias("first")), JOB)
+    root = written(components_of_edges(linked_fingerprints(own.select("fp"), radius)), JOB)
+    grouped = own.join(root, own["fp"] == root["a"], "left").select("fp", "first", F.coalesce("component", "fp").alias("root"))
+    smallest = grouped.groupBy("root").agg(F.min("first").alias("chosen"))
+    return written(grouped.join(smallest, "root").select("fp", "chosen"), JOB)
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -133,26 +148,22 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
     (NULL too) share the fingerprint zero. Repeated rows give repeated rows; a
     NULL doc_id is never chosen as component_id unless its group has no other.
     """
-    mark = F.pandas_udf(lambda texts: texts.map(lambda t: fingerprint_of(t, shingle)).astype("int64"), "long")
-    prints = written(docs.select("doc_id", mark(docs["text"]).alias("fp")), JOB)
-    first = written(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), JOB)
-    root = written(components_of_edges(linked_fingerprints(first.select("fp"), radius)), JOB)
-    grouped = first.join(root, first["fp"] == root["a"], "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("root")
-    )
-    smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = written(grouped.join(smallest, "root").select("fp", "component_id"), JOB)
-    return prints.join(members, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
+    prints = written(docs.select("doc_id", fingerprints(docs, shingle).alias("fp")), JOB)
+    return prints.join(_chosen(prints, F.col("doc_id"), radius), "fp").select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("chosen").alias("component_id")
     )
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id.
+    """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id, NULL last.
 
-    Of rows that repeat a kept doc_id one stays. Documents without a doc_id stay.
+    Documents are told apart by doc_id and text, so two texts with one doc_id are two
+    documents. Of rows that repeat both, one stays.
     """
-    groups = near_duplicate_groups(docs, shingle, radius)
-    kept = written(groups.where("doc_id = component_id").select("doc_id").distinct(), JOB)
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    # MD5 takes the place of the text, which would weigh more than all the rest.
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("text"))
+    prints = written(docs.select(row.alias("row"), fingerprints(docs, shingle).alias("fp")), JOB)
+    kept = written(_chosen(prints, F.col("row"), radius).select("chosen").distinct(), JOB)
+    wanted = kept.select(F.xxhash64("chosen").alias("mark"), "chosen")
+    found = docs.join(wanted, (F.xxhash64(row) == wanted["mark"]) & row.eqNullSafe(wanted["chosen"]), "left_semi")
+    return found.dropDuplicates(["doc_id", "text"]).select(*docs.columns)
