@@ -5,6 +5,9 @@ strings, malformed dates and identity numbers); none comes from real records.
 """
 
 import datetime as dt
+import decimal
+import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +15,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 
 from tidemark.functions import (
     duration_to_months,
+    exact_sum,
     guarded_ratio,
     lenient_cast,
     parse_date,
@@ -136,3 +140,16 @@ def test_financial_rules(spark, ansi, column, cases):
 
 def test_rule_sets_cover_all_tables():
     assert set(rules.RULE_SETS) == {"clickstream", "attributes", "financials", "loans"}
+
+
+def test_exact_sum_ignores_order(spark, ansi):
+    rnd = random.Random(4)
+    values = [round(rnd.uniform(-1e6, 1e6), 2) for _ in range(5000)] + [None, 1e15, -1e15, 0.1, 0.2]
+    want = float(sum(decimal.Decimal(repr(v)) for v in values if v is not None))
+    for parts in (1, 3, 7):
+        rnd.shuffle(values)
+        df = spark.createDataFrame([(v,) for v in values], "v double").repartition(parts)
+        assert df.agg(exact_sum("v")).first()[0] == want
+    special = spark.createDataFrame([(1, float("nan")), (1, 2.0), (2, float("inf")), (2, 1.0), (3, None), (4, 1e300), (4, 1.0)], "k int, v double")
+    got = {r.k: r.s for r in special.groupBy("k").agg(exact_sum("v").alias("s")).collect()}
+    assert math.isnan(got[1]) and (got[2], got[3], got[4]) == (math.inf, None, 1e300)

@@ -1,5 +1,9 @@
 """CSV files matched by header, malformed lines, versioned tables, and what changed between versions."""
 
+import datetime as dt
+from urllib.parse import unquote, urlparse
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,3 +87,17 @@ def test_changed_keys(spark):
     got = sorted(map(tuple, changes.changed_keys(old, new, ["k"], "label").collect()))
     assert got == [(2, "changed", "", True), (3, "removed", None, None), (4, "changed", "x,y", False), (5, "changed", "", True), (6, "added", None, None)]
     assert changes.changed_keys(new, new, ["k"], "label").count() == 0
+
+
+def test_clustered_files_hold_ranges(spark, tmp_path):
+    days = spark.range(40_000).select(F.date_add(F.lit("2022-01-01"), F.pmod(F.xxhash64("id"), F.lit(1000)).cast("int")).alias("day"), "id")
+    table, before = VersionedTable(str(tmp_path / "t")), spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        table.write(days, cluster_by=["day"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    files = [pq.ParquetFile(unquote(urlparse(f).path)) for f in table.read(spark).inputFiles()]
+    ranges = [f.metadata.row_group(g).column(0).statistics for f in files for g in range(f.num_row_groups)]
+    march = [r for r in ranges if r.max >= dt.date(2023, 3, 1) and r.min < dt.date(2023, 4, 1)]
+    assert len(files) >= 8 and len(march) <= 2

@@ -7,6 +7,7 @@ from tidemark.functions.rules import (
     cap_upper,
     count_where,
     duration_to_months,
+    exact_sum,
     fill_nulls,
     guarded_ratio,
     null_outside_range,
@@ -22,6 +23,7 @@ __all__ = [
     "cap_upper",
     "count_where",
     "duration_to_months",
+    "exact_sum",
     "fill_nulls",
     "guarded_ratio",
     "lenient_cast",

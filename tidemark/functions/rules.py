@@ -92,3 +92,19 @@ def any_rule_flag(*predicates: Column) -> Column:
 def count_where(predicate: Column) -> Column:
     """Aggregate: number of rows in the group meeting ``predicate``, as a bigint."""
     return F.count_if(predicate)
+
+
+LARGEST_EXACT = 1e20
+
+
+def exact_sum(value: Column | str) -> Column:
+    """Aggregate: the sum of doubles, the same to the last bit in whatever order the rows come.
+
+    Values are added as decimals with ten digits after the point, so sums of money
+    carry no rounding error. A group with a NaN, an infinity or a value from 1e20 on
+    is added as doubles. NULLs are ignored; without a value the sum is NULL.
+    """
+    c = (F.col(value) if isinstance(value, str) else value).cast("double")
+    fits = F.abs(c) < LARGEST_EXACT
+    decimal = F.sum(F.when(fits, c).cast("decimal(30,10)")).cast("double")
+    return F.when(F.count_if(~fits) > 0, F.sum(c)).otherwise(decimal)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.rules import any_rule_flag, count_where
+from tidemark.functions.rules import any_rule_flag, count_where, exact_sum
 from tidemark.plans import sqltext
 from tidemark.plans.silver import _write, clean_loans
 from tidemark.sources import tables
@@ -43,7 +43,7 @@ def summarize_loans(silver: DataFrame) -> DataFrame:
     the number of overdue rows (rows, not distinct installments)."""
     return silver.groupBy(*SUMMARY_KEYS).agg(
         F.max("overdue_amt").alias("max_overdue"),
-        F.sum("overdue_amt").alias("total_overdue"),
+        exact_sum("overdue_amt").alias("total_overdue"),
         F.max("installment_num").alias("max_installment"),
         count_where(F.col("overdue_amt") > 0).alias("num_overdue_payments"),
     )

@@ -77,7 +77,7 @@ def bronze_load(
 
 
 def silver_build(spark: SparkSession, bronze_root: str, root: str, date_format: str | None = None) -> DataFrame:
-    """Clean and deduplicate the four bronze tables into silver tables.
+    """Clean and deduplicate the four bronze tables into silver tables, clustered by snapshot date.
 
     ``date_format`` declares how dates are written, if not as usual. Returns
     (table, rows) of the written silver tables.
@@ -85,7 +85,8 @@ def silver_build(spark: SparkSession, bronze_root: str, root: str, date_format:
     built = []
     for name in SOURCE_TABLES:
         bronze = parquet_scan(spark, table_path(bronze_root, BRONZE, name))
-        built.append((name, parquet_overwrite(clean_table(bronze, name, date_format), table_path(root, SILVER, name))))
+        cleaned = clean_table(bronze, name, date_format)
+        built.append((name, parquet_overwrite(cleaned, table_path(root, SILVER, name), cluster_by=["snapshot_date"])))
     return spark.createDataFrame(built, "table string, rows long")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import month_start
-from tidemark.functions.rules import guarded_ratio
+from tidemark.functions.rules import exact_sum, guarded_ratio
 from tidemark.operators.asof import asof_join
 from tidemark.operators.dedup import latest_per_key
 from tidemark.operators.profile import approx_quantiles, numeric_profile, stability_index
@@ -58,8 +58,8 @@ def portfolio_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _dated_loans(spark, folder).groupBy(month_start("snapshot_date").alias("month")).agg(
         F.countDistinct("loan_id").alias("loans"),
         F.countDistinct(KEY).alias("customers"),
-        F.sum("balance").alias("balance_total"),
-        F.sum("overdue_amt").alias("overdue_total"),
+        exact_sum("balance").alias("balance_total"),
+        exact_sum("overdue_amt").alias("overdue_total"),
         F.countDistinct(F.when(F.col("overdue_amt") > 0, F.col("loan_id"))).alias("overdue_loans"),
     )
 
@@ -135,7 +135,7 @@ def customer_exposure(spark: SparkSession, folder: str) -> DataFrame:
     latest = latest_loan_status_of(loans).select("loan_id", "balance")
     owned = summary.select(KEY, "loan_id").distinct()
     balance = owned.join(latest, "loan_id", "inner").groupBy(KEY).agg(
-        F.sum("balance").alias("outstanding_balance")
+        exact_sum("balance").alias("outstanding_balance")
     )
     return per_customer.join(balance, KEY, "left")
 

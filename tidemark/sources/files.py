@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
@@ -79,10 +80,10 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     return VersionedTable(path).read(spark)
 
 
-def parquet_overwrite(df: DataFrame, path: str) -> int:
+def parquet_overwrite(df: DataFrame, path: str, cluster_by: Sequence[str] = ()) -> int:
     """Replace the table at ``path`` with ``df`` (never appends) and return its number of rows.
 
     Readers see the table before until the new one is complete, also if the write
-    stops; see :mod:`tidemark.sources.versions`.
+    stops; see :mod:`tidemark.sources.versions`, also for ``cluster_by``.
     """
-    return VersionedTable(path).write(df).rows
+    return VersionedTable(path).write(df, cluster_by).rows

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -49,11 +50,14 @@ class VersionedTable:
                 return entry
         raise ValueError(f"{self.path} has no version {version}")
 
-    def write(self, df: DataFrame) -> Row:
+    def write(self, df: DataFrame, cluster_by: Sequence[str] = ()) -> Row:
         """Write ``df`` as the next version and publish it; returns its log entry.
 
-        ``df`` may read the table itself.
+        ``df`` may read the table itself. With ``cluster_by`` every file holds a range of
+        these columns in order, so that a filter on them reads few files and row groups.
         """
+        if cluster_by:
+            df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
         spark, seen, folder = df.sparkSession, Observation(), f"_versions/{uuid.uuid4().hex}"
         df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(f"{self.path}/{folder}")
         log = self._log(spark)
