@@ -3,14 +3,15 @@
 A block lists each of its distinct keys once, in ascending order and cut into
 parts by hash range; a part adds up the counts of all blocks and answers every
 block in the order it asked. However common a key is, it is one entry per block.
-Sorted keys travel as their gaps, with equal bytes side by side, so that shuffle
-compression leaves a few bytes of each.
+Sorted keys travel as their gaps, with equal bytes side by side and compressed, so
+that a few bytes of each are left.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 
 ASKED = "part long, block long, hashes binary, counts binary"
@@ -18,11 +19,12 @@ ANSWERED = "part long, block long, totals binary"
 
 
 def _planes(values: np.ndarray) -> bytes:
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    """Numbers with equal bytes side by side, in a frame that takes little more than their entropy."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T), 1)
 
 
 def _from_planes(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
