@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.asof import asof_join
 from tidemark.plans.features import KEY
+from tidemark.plans.model import fitted
 from tidemark.plans.silver import clean_financials, clean_loans
 from tidemark.sources import tables
 
@@ -70,10 +71,8 @@ def train_and_score(observations: DataFrame, model_path: str) -> DataFrame:
         *[F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(MISSING)), F.lit(MISSING)).alias(c) for c in names],
     )
     data = VectorAssembler(inputCols=names, outputCol="features").transform(filled)
-    model = RandomForestClassifier(labelCol="overdue_soon", numTrees=60, maxDepth=7, minInstancesPerNode=20, seed=42).fit(
-        data.where(F.col("snapshot_date") < F.lit(TRAIN_BEFORE))
-    )
-    model.write().overwrite().save(model_path)
+    trees = RandomForestClassifier(labelCol="overdue_soon", numTrees=60, maxDepth=7, minInstancesPerNode=20, seed=42)
+    model = fitted(trees, data.where(F.col("snapshot_date") < F.lit(TRAIN_BEFORE)), model_path)
     return model.transform(data.where(F.col("snapshot_date").between(*map(F.lit, SCORED)))).select(
         "loan_id", "snapshot_date", "overdue_soon", vector_to_array("probability")[1].alias("score")
     )
