@@ -1,9 +1,12 @@
 """Toxicity, quality, decontamination, personal data and conversations on small made-up rows."""
 
+import math
 import os
 import random
 import re
 
+from pyspark.ml.classification import GBTClassifier
+
 import corpus_pipeline
 from tidemark.llm import decontamination, privacy, quality, queries, quotes, toxicity
 
@@ -26,6 +29,25 @@ def test_folding_finds_disguised_words(spark):
     assert got[1] > 0.5 > max(got[2], got[3], got[4])
 
 
+
+def test_every_candidate_teaches_what_personal_data_looks_like(spark):
+    # Made-up addresses: one in three is well formed.
+    docs = spark.range(24_000).selectExpr("id AS doc_id", "CASE WHEN id % 3 = 0 THEN 'mail a@b.org' ELSE 'mail a (at) b' END AS text")
+    taught = []
+
+    class Trees(GBTClassifier):
+        def fit(self, rows, params=None):
+            taught.append(rows.agg({"n": "sum"}).first()[0])
+            return super().fit(rows, params)
+
+    before, privacy.GBTClassifier = privacy.GBTClassifier, Trees
+    try:
+        assert privacy.private_spans(docs).count() == 24_000
+    finally:
+        privacy.GBTClassifier = before
+    assert 17_500 < taught[0] < 18_500  # three quarters; the rest sets the threshold
+
+
 def test_toxicity_without_labels_keeps_all(spark, corpus, nothing):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.without_toxic(corpus, none).count() == corpus.count()
