@@ -29,6 +29,16 @@ def test_folding_finds_disguised_words(spark):
     assert got[1] > 0.5 > max(got[2], got[3], got[4])
 
 
+def test_every_labelled_document_teaches_the_lexicon(spark):
+    # One toxic document in 300 has the rare word; words made up for the test.
+    docs = spark.range(12_000).selectExpr(
+        "id AS doc_id", "CASE WHEN id % 300 = 0 THEN 'calm grimble' WHEN id % 3 = 0 THEN 'calm rotten' ELSE 'calm river' END AS text",
+    )
+    lexicon = toxicity.learn_lexicon(docs, docs.selectExpr("doc_id", "CAST(doc_id % 3 = 0 AND doc_id % 300 > 0 OR doc_id = 0 AS INT) AS toxic"))
+    # 3,960 toxic documents hold "rotten", one holds "grimble": the weight is that of exact counts.
+    assert lexicon.weights.keys() == {"rotten"}
+    assert abs(lexicon.weights["rotten"] - math.log(3960.5 / 3962 / (0.5 / 8040))) < 1e-9
+
 
 def test_every_candidate_teaches_what_personal_data_looks_like(spark):
     # Made-up addresses: one in three is well formed.
