@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from tidemark.functions.dates import parse_date_as
+from tidemark.operators.cleaning import apply_rule_set, apply_rule_set_by_date
 from tidemark.plans import features, labels, layers, retention, silver
+from tidemark.plans.rules import RULE_SETS
 from tidemark.sources import tables
 from tidemark.sources.files import parquet_scan
 from tidemark.sources.versions import VersionedTable
@@ -35,6 +37,14 @@ def test_written_tables(spark, odd, lake, layer, name):
     assert assert_same_rows(parquet_scan(spark, layers.table_path(lake, layer, name)), WRITTEN[layer, name], odd) > 0
 
 
+def test_silver_tables_need_one_shuffle(spark, odd):
+    for name, rule_set in RULE_SETS.items():
+        raw = tables.raw_table(spark, odd, tables.RAW_TABLES[name])
+        got, want = apply_rule_set_by_date(raw, rule_set, "snapshot_date"), apply_rule_set(raw, rule_set)
+        assert got._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        assert got.schema == want.schema and got.exceptAll(want).count() == 0 == want.exceptAll(got).count()
+
+
 def test_purge_removes_every_spelling_once(spark, lake, monkeypatch):
     before, loans = dt.date(2024, 1, 1), layers.table_path(lake, "silver", "loans")
     gone = {r.customer for r in retention.expired_customers(parquet_scan(spark, loans), before).collect()}

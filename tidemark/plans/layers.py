@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.operators.cleaning import apply_rule_set_by_date
 from tidemark.plans.features import applications_of, feature_store_of, ml_ready_of
 from tidemark.plans.labels import create_loan_labels
+from tidemark.plans.rules import RULE_SETS
 from tidemark.plans.silver import clean_table
 from tidemark.sources import tables
 from tidemark.sources.files import csv_ingest, parquet_overwrite, parquet_scan
@@ -85,8 +87,8 @@ def silver_build(spark: SparkSession, bronze_root: str, root: str, date_format:
     built = []
     for name in SOURCE_TABLES:
         bronze = parquet_scan(spark, table_path(bronze_root, BRONZE, name))
-        cleaned = clean_table(bronze, name, date_format)
-        built.append((name, parquet_overwrite(cleaned, table_path(root, SILVER, name), cluster_by=["snapshot_date"])))
+        cleaned = apply_rule_set_by_date(bronze, RULE_SETS[name], "snapshot_date", date_format)
+        built.append((name, parquet_overwrite(cleaned, table_path(root, SILVER, name))))
     return spark.createDataFrame(built, "table string, rows long")
 
 
