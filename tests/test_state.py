@@ -150,3 +150,17 @@ def test_derived_tables_after_a_stop_at_any_write(spark, sf001, tmp_path, monkey
     whole = jobs.label_groups(clean_loans(raw)) if read is jobs.read_labels else (
         jobs.first_alerts(clean_loans(raw)).where("alert_date is not null"))
     assert normalize(read(spark, where).collect()) == normalize(whole.collect())
+
+
+def test_feature_refresh_keeps_raw_rows_only(spark, sf001, tmp_path):
+    raws = {f: tables.raw_table(spark, sf001, tables.RAW_TABLES[f]) for f in features.FEEDS}
+    for feed, raw in raws.items():
+        raw.limit(200).write.parquet(str(tmp_path / feed))
+    where = features.FeatureRefreshTables(str(tmp_path / "out"))
+    streams = {f: jobs.landing_stream(spark, str(tmp_path / f), raw.schema) for f, raw in raws.items()}
+    features.feature_refresh(streams, where, str(tmp_path / "checkpoint")).awaitTermination()
+    for feed, raw in raws.items():
+        # The state holds what landed, once, without cleaned copies of the columns beside it.
+        kept = where.state(feed, raw.columns).rows(spark)
+        assert kept.columns == raw.columns
+        assert normalize(kept.collect()) == normalize(spark.read.parquet(str(tmp_path / feed)).collect())

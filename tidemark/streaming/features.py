@@ -3,14 +3,14 @@
 The ledger and the three snapshot feeds arrive as one stream (their union by
 column name, tagged with the feed). Each micro-batch
 
-1. writes every feed's rows to that feed's keyed silver state (survivor order by
-   raw key, as in the batch silver layer);
+1. adds every feed's raw rows to that feed's keyed state, as they came;
 2. finds the customers whose features may change: those with rows in the
-   micro-batch, plus those who held the replaced ledger rows in the state before
-   it, which a second run of the micro-batch finds unchanged;
+   micro-batch, plus those who held the replaced ledger rows by the index of
+   applications before it, which a second run of the micro-batch finds unchanged;
 3. notes the application (customer and start date) of each raw ledger key it
-   touched in a narrow index;
-4. computes the feature rows of these customers again with the batch as-of plan.
+   touched in that narrow index;
+4. computes the feature rows of these customers again with the batch as-of plan,
+   which reads keys first and cleans only the snapshots that it chooses.
 
 A late snapshot therefore revises exactly the applications whose choice it
 changes, and a corrected row replaces the earlier one under the silver rules.
@@ -26,14 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.operators.cleaning import rule_expressions
-from tidemark.plans import rules
-from tidemark.plans.features import KEY, feature_store_of
-from tidemark.sources.tables import checkpointed
+from tidemark.operators.dedup import dedup_by_key
+from tidemark.plans.features import KEY, cleaned_at, feature_store_of
+from tidemark.plans.silver import clean_table
+from tidemark.sources.tables import checkpointed, written
 from tidemark.streaming.jobs import _trigger
-from tidemark.streaming.ledger import (
-    LEDGER_KEYS, RAW_PREFIX, paired_ledger, raw_keys, raw_name, silver_ledger_table, silver_view,
-)
+from tidemark.streaming.ledger import LEDGER_KEYS, paired_ledger, raw_name
 from tidemark.streaming.state import KeyedTable, matching
 
 SOURCE = "_feed"
@@ -45,29 +43,20 @@ class FeatureRefreshTables:
     root: str
 
     def state(self, feed: str, raw_columns: list[str]) -> KeyedTable:
-        if feed == "loans":
-            return silver_ledger_table(f"{self.root}/silver_loans", raw_columns)
-        keys = (raw_name(KEY), raw_name("snapshot_date"))
-        others = tuple(raw_name(c) for c in raw_columns if c not in (KEY, "snapshot_date"))
-        return KeyedTable(f"{self.root}/silver_{feed}", keys, others)
+        """The raw rows of ``feed``; the survivor order is that of the batch silver layer."""
+        keys = LEDGER_KEYS if feed == "loans" else (KEY, "snapshot_date")
+        return KeyedTable(f"{self.root}/raw_{feed}", keys, tuple(c for c in raw_columns if c not in keys), as_landed=True)
 
     @property
     def applications(self) -> KeyedTable:
         """The customer and start date of every raw ledger key (start date NULL where it is no application)."""
-        return KeyedTable(f"{self.root}/applications", tuple(map(raw_name, LEDGER_KEYS)), newest=True)
+        return KeyedTable(f"{self.root}/applications", LEDGER_KEYS, newest=True)
 
     @property
     def features(self) -> KeyedTable:
         return KeyedTable(f"{self.root}/feature_store", keys=(KEY,), newest=True)
 
 
-def _paired(feed: str, raw: DataFrame) -> DataFrame:
-    if feed == "loans":
-        return paired_ledger(raw)
-    return raw.select(*[F.col(c).alias(raw_name(c)) for c in raw.columns],
-                      *rule_expressions(raw, rules.RULE_SETS[feed]))
-
-
 def tagged_union(streams: dict[str, DataFrame]) -> DataFrame:
     """One stream of all feeds: their union by column name plus the feed name."""
     tagged = [s.withColumn(SOURCE, F.lit(feed)) for feed, s in streams.items()]
@@ -94,24 +83,26 @@ def feature_refresh(streams: dict[str, DataFrame], tables: FeatureRefreshTables,
     def refresh(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         for feed, cols in columns.items():
-            states[feed].write(_paired(feed, batch.where(F.col(SOURCE) == feed).select(*cols)), epoch)
-        loan_rows = raw_keys(batch.where(F.col(SOURCE) == "loans"), *LEDGER_KEYS)
-        customers = batch.select(KEY)
-        replaced = states["loans"].read(spark, epoch - 1, loan_rows)
+            states[feed].write(batch.where(F.col(SOURCE) == feed).select(*cols), epoch)
+        loans, customers = batch.where(F.col(SOURCE) == "loans").select(*columns["loans"]), batch.select(KEY)
+        replaced = tables.applications.read(spark, epoch - 1, loans.select(*LEDGER_KEYS))
         if replaced is not None:
+            replaced = written(replaced, "replaced_applications")
             customers = customers.unionByName(replaced.select(KEY))
+            # Earlier rows compete only where a raw key comes again, so the rest of the ledger stays where it is.
+            loans = loans.unionByName(matching(states["loans"].rows(spark, epoch - 1), replaced.select(*LEDGER_KEYS)))
         customers = checkpointed(customers.where(F.col(KEY).isNotNull()).distinct())
 
         start = F.when(F.col("installment_num") == 0, F.col("loan_start_date")).alias("application_date")
-        ledger = states["loans"].read(spark, epoch, loan_rows)
-        tables.applications.write(ledger.select(*map(raw_name, LEDGER_KEYS), KEY, start), epoch)
+        ledger = paired_ledger(dedup_by_key(loans, LEDGER_KEYS))
+        tables.applications.write(ledger.select(*[F.col(raw_name(k)).alias(k) for k in LEDGER_KEYS], KEY, start), epoch)
         spine = matching(tables.applications.read(spark, epoch), customers).where(
             F.col("application_date").isNotNull()
         ).select(KEY, "application_date").distinct()
 
-        wanted = customers.select(F.col(KEY).alias(raw_name(KEY)))
-        snaps = [silver_view(states[feed].read(spark, epoch, wanted)) for feed in FEEDS if feed != "loans"]
-        rows = feature_store_of(spine, *snaps)
+        raw = {feed: states[feed].rows(spark, epoch) for feed in FEEDS if feed != "loans"}
+        snaps = [clean_table(df.join(customers, KEY, "left_semi"), feed) for feed, df in raw.items()]
+        rows = feature_store_of(spine, *snaps, fetch={feed: cleaned_at(df, feed) for feed, df in raw.items()})
         fields = [c for c in rows.columns if c != KEY]
         stored = rows.groupBy(KEY).agg(F.collect_list(F.struct(*fields)).alias("applications"))
         tables.features.write(customers.join(stored, KEY, "left"), epoch)
@@ -125,4 +116,4 @@ def read_features(spark: SparkSession, tables: FeatureRefreshTables) -> DataFram
     return tables.features.read(spark).select(KEY, F.inline("applications"))
 
 
-__all__ = ["FEEDS", "FeatureRefreshTables", "RAW_PREFIX", "feature_refresh", "read_features", "tagged_union"]
+__all__ = ["FEEDS", "FeatureRefreshTables", "feature_refresh", "read_features", "tagged_union"]

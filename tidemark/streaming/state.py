@@ -52,7 +52,9 @@ class KeyedTable:
     Of several rows with one key, readers keep the first by ``descending``
     columns (latest first), then ``ascending`` columns, NULLs last. With
     ``newest`` the row of the newest batch wins; a batch then holds each key
-    once. Every ``compact_every``-th batch compacts the table.
+    once. With ``as_landed`` batches are written without a shuffle, repeated keys
+    included, and only readers and compactions merge them. Every
+    ``compact_every``-th batch compacts the table.
     """
 
     path: str
@@ -60,11 +62,12 @@ class KeyedTable:
     ascending: tuple[str, ...] = ()
     descending: tuple[str, ...] = ()
     newest: bool = False
+    as_landed: bool = False
     compact_every: int = 50
 
     def write(self, batch: DataFrame, number: int) -> None:
         """Write the rows of batch ``number``, in place of what an earlier attempt left."""
-        rows = batch if self.newest else first_per_key(batch, self.keys, self.ascending, self.descending)
+        rows = batch if self.newest or self.as_landed else first_per_key(batch, self.keys, self.ascending, self.descending)
         rows.write.mode("overwrite").parquet(f"{self.path}/batches/{NUMBER}={number}")
         if (number + 1) % self.compact_every == 0:
             self.compact(batch.sparkSession, number)
@@ -83,6 +86,11 @@ class KeyedTable:
             return first_per_key(rows, self.keys, descending=(NUMBER,)).drop(NUMBER)
         return first_per_key(rows.drop(NUMBER), self.keys, self.ascending, self.descending)
 
+    def rows(self, spark: SparkSession, through: int | None = None) -> DataFrame | None:
+        """The stored rows up to batch ``through``, of which several may have one key, or None if there is no such batch."""
+        rows = self._numbered(spark, through)
+        return None if rows is None else rows.drop(NUMBER)
+
     def compact(self, spark: SparkSession, through: int) -> None:
         """Merge all batches up to ``through`` into one new folder and then make readers use it."""
         rows = self._numbered(spark, through)
