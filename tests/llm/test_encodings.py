@@ -77,3 +77,8 @@ def test_pieces_decode_as_the_library_does(vocabularies):
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     texts = ["The quick brown fox", "  two  spaces ", "é\n①", ""]
     assert [library.decode(x.tolist()) for x in pieces.WordViterbi(pieces.load_pieces(path)).encode(texts)] == texts
+
+
+def test_every_id_is_spelled_in_bytes():
+    made_up = pieces.Pieces({"▁ab": 256, "c": 257}, {"▁ab": -1.0, "c": -2.0}, list(range(256)))
+    assert pieces.decode_ids([256, 257, 0xC3, 0xA9, 0xFF], made_up.spelled) == "abcé�"
