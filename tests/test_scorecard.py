@@ -44,6 +44,20 @@ def test_points_of_made_up_applications(spark, tmp_path):
             assert abs(sum(r[f"{c}_points"] for r in scored if r.model == model and r.Customer_ID != "X")) < 1e-9
 
 
+def test_numbers_are_counted_without_a_row_for_each(spark):
+    values = [None, float("nan"), float("-inf"), -0.0, *range(40)] * 3
+    rows = [("a", f"C{i}", dt.date(2023, 1, 1), v if v is None else float(v), None, i % 3 // 2) for i, v in enumerate(values)]
+    counts = scorecard.value_counts_of(spark.createDataFrame(rows, "model string, Customer_ID string, loan_start_date date, income double, never double, default_flag int"))
+    assert "Generate" not in counts._jdf.queryExecution().toString()
+    found = counts.collect()
+    assert sum(r.n for r in found) == 2 * len(rows) and sum(r.bad for r in found) == 2 * sum(r[-1] for r in rows)
+    for r in found:
+        missing = r.above is None
+        held = [late for *_, v, never, late in rows for x in [v if r.feature == "income" else never]
+                if (x is None or x != x if missing else x is not None and (r.above < x <= r.up_to or x == r.above == float("-inf")))]
+        assert (r.n, r.bad) == (len(held), sum(held))
+
+
 def test_main_reasons(spark):
     rows = spark.createDataFrame([(1.0, 2.0, 1.0, 0.5), (0.0, -1.0, 3.0, 0.0), (0.0, 0.0, -1.0, 0.0)], "a_points double, b_points double, c_points double, d_points double")
     assert [tuple(r) for r in rows.select(*scorecard.main_reasons("abcd")).collect()] == [("b", "a", "c"), ("c", None, None), (None,) * 3]

@@ -12,8 +12,11 @@ the column ``model``, takes the same few passes over the training rows as one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -49,25 +52,39 @@ def _logit(share: Column) -> Column:
 
 def value_counts_of(training: DataFrame) -> DataFrame:
     """(model, feature, value, above, up_to, n, bad): training rows and defaults of every text or range of numbers."""
-    names = feature_names(training)
-    numeric = [c for c in names if not _is_text(training, c)]
+    training = training.where(F.col(MODEL).isNotNull())
+    texts = [c for c in feature_names(training) if _is_text(training, c)]
+    numeric = [c for c in feature_names(training) if c not in texts]
     at = [i / RANGES for i in range(1, RANGES)]
-    cuts = training.groupBy(MODEL).agg(*[F.percentile_approx(_number(c), at, 10_000).alias(f"{c}_cuts") for c in numeric])
-
-    def place(c: str) -> Column:
-        if c not in numeric:
-            return F.struct(F.lit(c).alias("feature"), F.col(c).alias("value"), *[F.lit(None).cast("double").alias(b) for b in VALUE[1:]])
-        v, limits = _number(c), F.col(f"{c}_cuts")
-        below = F.size(F.filter(limits, lambda limit: limit < v))
-        return F.struct(
-            F.lit(c).alias("feature"), F.lit(None).cast("string").alias("value"),
-            F.when(v.isNotNull(), F.coalesce(F.get(limits, below - 1), F.lit(-NO_LIMIT))).alias("above"),
-            F.when(v.isNotNull(), F.coalesce(F.get(limits, below), F.lit(NO_LIMIT))).alias("up_to"),
-        )
-
-    # One row of quantiles for each model.
-    placed = training.join(F.broadcast(cuts), MODEL).select(MODEL, TARGET, F.explode(F.array(*map(place, names))).alias("at"))
-    return placed.groupBy(MODEL, "at.feature", *[f"at.{c}" for c in VALUE]).agg(F.count(F.lit(1)).alias("n"), F.sum(TARGET).alias("bad"))
+    cuts = training.groupBy(MODEL).agg(*[F.percentile_approx(_number(c), at, 10_000).alias(c) for c in numeric])
+    # Nine numbers for each model and feature.
+    limits = {r[MODEL]: [r[c] or [NO_LIMIT] * (RANGES - 1) for c in numeric] for r in cuts.collect()}
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # By model: rows and defaults of every feature's ranges; missing numbers come last.
+        found: dict[object, np.ndarray] = {}
+        for pdf in batches:
+            for model, rows in pdf.groupby(MODEL):
+                counts = found.setdefault(model, np.zeros((len(numeric), 2, RANGES + 1)))
+                for c, below, (n, bad) in zip(numeric, limits[model], counts):
+                    v = rows[c].to_numpy(float)
+                    place = np.where(np.isnan(v), RANGES, np.searchsorted(below, v))
+                    n += np.bincount(place, minlength=RANGES + 1)
+                    bad += np.bincount(place, rows[TARGET], RANGES + 1)
+        for model, counts in found.items():
+            for c, below, (n, bad) in zip(numeric, limits[model], counts):
+                ranges = {"above": [-NO_LIMIT, *below, np.nan], "up_to": [*below, NO_LIMIT, np.nan], "n": n.astype(int), "bad": bad.astype(int)}
+                yield pd.DataFrame({MODEL: model, "feature": c, "value": None, **ranges}).query("n > 0")
+
+    kind = training.schema[MODEL].dataType.simpleString()
+    numbers = training.select(MODEL, F.coalesce(TARGET, F.lit(0)).alias(TARGET), *[_number(c).alias(c) for c in numeric])
+    counts = numbers.mapInPandas(counted, f"{MODEL} {kind}, feature string, value string, above double, up_to double, n long, bad long")
+    counts = counts.groupBy(MODEL, "feature", *VALUE).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    if texts:
+        at = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in texts])).alias("at")
+        seen = training.select(MODEL, TARGET, at).groupBy(MODEL, "at.feature", "at.value").agg(F.count(F.lit(1)).alias("n"), F.sum(TARGET).alias("bad"))
+        counts = counts.unionByName(seen, allowMissingColumns=True)
+    return counts
 
 
 def raw_points(counts: DataFrame, training: DataFrame) -> DataFrame:
@@ -91,21 +108,34 @@ def with_points(rows: DataFrame, card: DataFrame) -> DataFrame:
     """``rows`` with ``<feature>_points`` for every feature; values that the card doesn't know get 0."""
     names = feature_names(rows)
     numeric = [c for c in names if not _is_text(rows, c)]
-    ranges = card.where(F.col("feature").isin(numeric)).groupBy(MODEL).pivot("feature", numeric).agg(
-        F.collect_list(F.struct("above", "up_to", "points"))
-    ).select(F.col(MODEL), *[F.col(c).alias(f"{c}_ranges") for c in numeric])
-
-    def looked_up(c: str) -> Column:
-        v = _number(c)
-        fits = F.filter(f"{c}_ranges", lambda r: F.when(v.isNull(), r.above.isNull()).otherwise((r.above < v) & (v <= r.up_to)))
-        return F.coalesce(F.get(fits, F.lit(0)).points, F.lit(0.0)).alias(f"{c}_points")
-
-    # One row for each model, with at most RANGES + 1 ranges a feature.
-    found = rows.join(F.broadcast(ranges), MODEL, "left").select(*rows.columns, *map(looked_up, numeric))
+    # At most RANGES + 1 ranges for each model and feature, in order; the one of missing numbers comes last.
+    ranges: dict[object, dict[str, list[tuple[float, float, float]]]] = defaultdict(lambda: defaultdict(list))
+    for r in card.where(F.col("feature").isin(numeric)).orderBy(F.asc_nulls_last("up_to")).collect():
+        missing = r.above is None
+        ranges[r[MODEL]][r.feature].append((np.nan, np.nan, r.points or 0.0) if missing else (r.above, r.up_to, r.points or 0.0))
+    known = {}
+    for model, features in ranges.items():
+        known[model] = {c: np.array(found if np.isnan(found[-1][0]) else [*found, (np.nan, np.nan, 0.0)]).T for c, found in features.items()}
+
+    @F.pandas_udf(", ".join(f"`{c}` double" for c in numeric))
+    def looked_up(models: pd.Series, values: pd.DataFrame) -> pd.DataFrame:
+        points = np.zeros(values.shape)
+        numbers = values.to_numpy(float)
+        for model, at in models.groupby(models).indices.items():
+            for i, c in enumerate(numeric):
+                if c in known.get(model, {}):
+                    (above, up_to, worth), v = known[model][c], numbers[at, i]
+                    place = np.searchsorted(up_to, v)
+                    points[at, i] = np.where(np.isnan(v) | (above[place] < v), worth[place], 0.0)
+        return pd.DataFrame(points, columns=numeric)
+
+    found = rows.withColumn("_found", looked_up(F.col(MODEL), F.struct(*[_number(c).alias(c) for c in numeric]))).select(
+        *rows.columns, *[F.col("_found")[c].alias(f"{c}_points") for c in numeric]
+    )
     for c in names:
         if c not in numeric:
-            known = card.where(F.col("feature") == c).select(F.col(MODEL).alias("_model"), F.col("value").alias("_value"), F.col("points").alias("_points"))
-            found = found.join(known, (F.col(MODEL) == F.col("_model")) & F.col(c).eqNullSafe(F.col("_value")), "left").select(
+            texts = card.where(F.col("feature") == c).select(F.col(MODEL).alias("_model"), F.col("value").alias("_value"), F.col("points").alias("_points"))
+            found = found.join(texts, (F.col(MODEL) == F.col("_model")) & F.col(c).eqNullSafe(F.col("_value")), "left").select(
                 *found.columns, F.coalesce("_points", F.lit(0.0)).alias(f"{c}_points")
             )
     return found
