@@ -110,9 +110,8 @@ def with_points(rows: DataFrame, card: DataFrame) -> DataFrame:
     numeric = [c for c in names if not _is_text(rows, c)]
     # At most RANGES + 1 ranges for each model and feature, in order; the one of missing numbers comes last.
     ranges: dict[object, dict[str, list[tuple[float, float, float]]]] = defaultdict(lambda: defaultdict(list))
-    for r in card.where(F.col("feature").isin(numeric)).orderBy(F.asc_nulls_last("up_to")).collect():
-        missing = r.above is None
-        ranges[r[MODEL]][r.feature].append((np.nan, np.nan, r.points or 0.0) if missing else (r.above, r.up_to, r.points or 0.0))
+    for r in card.where(F.col("feature").isin(numeric)).fillna(0.0, ["points"]).orderBy(F.asc_nulls_last("up_to")).collect():
+        ranges[r[MODEL]][r.feature].append((np.nan, np.nan, r.points) if r.above is None else (r.above, r.up_to, r.points))
     known = {}
     for model, features in ranges.items():
         known[model] = {c: np.array(found if np.isnan(found[-1][0]) else [*found, (np.nan, np.nan, 0.0)]).T for c, found in features.items()}
