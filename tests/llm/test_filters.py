@@ -40,6 +40,15 @@ def test_every_labelled_document_teaches_the_lexicon(spark):
     assert abs(lexicon.weights["rotten"] - math.log(3960.5 / 3962 / (0.5 / 8040))) < 1e-9
 
 
+def test_few_labels_meet_the_texts_by_the_same_join_as_many(spark, capsys):
+    docs = spark.range(60).selectExpr("id AS doc_id", "CASE WHEN id > 0 THEN 'calm river' END AS text")
+    known = toxicity.labelled_texts(docs, docs.selectExpr("doc_id", "CAST(doc_id % 3 AS INT) AS toxic"))
+    known.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()} == {0: 19, 1: 20}
+
+
 def test_every_candidate_teaches_what_personal_data_looks_like(spark):
     # Made-up addresses: one in three is well formed.
     docs = spark.range(24_000).selectExpr("id AS doc_id", "CASE WHEN id % 3 = 0 THEN 'mail a@b.org' ELSE 'mail a (at) b' END AS text")
