@@ -49,6 +49,23 @@ def test_merge_in_any_order_equals_batch(spark, tmp_path):
         assert normalize(read_silver(spark, table).collect()) == want
 
 
+def test_rows_of_chosen_keys_move_once(spark, tmp_path, capsys):
+    table = KeyedTable(str(tmp_path / "t"), keys=("a", "b"), ascending=("v",))
+    rows = [("x", "1", 3, 0), ("x", "1", 2, 7), (None, "1", 5, 0), (None, "1", 4, 8), ("y", None, 1, 9), ("z", "2", 1, 0)]
+    table.write(spark.createDataFrame(rows, "a string, b string, v int, w int"), 0)
+    only = spark.createDataFrame([("x",), (None,), ("y",), ("y",)], "a string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more keys than fit a broadcast
+    try:
+        found = table.read(spark, only=only)
+        found.explain()
+        assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2  # the rows and the chosen keys
+        assert sorted(map(tuple, found.collect()), key=str) == sorted([("x", "1", 2, 7), (None, "1", 4, 8), ("y", None, 1, 9)], key=str)
+        assert table.read(spark, only=only, columns=[]).columns == ["a", "b", "v"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_upsert_on_real_rows_equals_batch(spark, sf001, tmp_path):
     raw = tables.raw_loans(spark, sf001)
     table = silver_ledger_table(str(tmp_path / "ledger"), raw.columns)

@@ -102,7 +102,8 @@ def label_updates(stream: DataFrame, tables: LedgerTables, checkpoint: str,
 
     def update(batch: DataFrame, epoch: int) -> None:
         merge_raw_ledger(batch, table, epoch)
-        groups = label_groups(read_silver(batch.sparkSession, table, epoch, raw_keys(batch, "loan_id")))
+        needed = (*SUMMARY_KEYS, "overdue_amt", "installment_num")
+        groups = label_groups(read_silver(batch.sparkSession, table, epoch, raw_keys(batch, "loan_id"), needed))
         # The groups of a loan are stored together, so that the newest batch replaces all of them.
         fields = [c for c in groups.columns if c != "loan_id"]
         tables.labels.write(groups.groupBy("loan_id").agg(F.collect_list(F.struct(*fields)).alias("groups")), epoch)

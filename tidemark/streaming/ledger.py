@@ -10,6 +10,8 @@ written so far, whatever the arrival order and however often a batch runs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,9 +57,9 @@ def silver_view(state: DataFrame) -> DataFrame:
 
 
 def read_silver(spark: SparkSession, table: KeyedTable, through: int | None = None,
-                only: DataFrame | None = None) -> DataFrame:
-    """The silver rows as of batch ``through``, of the raw keys in ``only`` if given."""
-    state = table.read(spark, through, only)
+                only: DataFrame | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+    """The silver rows as of batch ``through``, of the raw keys in ``only`` and with these ``columns``, if given."""
+    state = table.read(spark, through, only, columns)
     if state is None:
         raise FileNotFoundError(table.path)
     return silver_view(state)

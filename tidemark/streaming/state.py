@@ -18,6 +18,7 @@ one checkpoint; a stream that starts over needs a new table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.dedup import first_per_key
 
 NUMBER = "batch_number"
+PLACE = "_place"
 NOT_THERE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
@@ -72,19 +74,28 @@ class KeyedTable:
         if (number + 1) % self.compact_every == 0:
             self.compact(batch.sparkSession, number)
 
-    def read(self, spark: SparkSession, through: int | None = None, only: DataFrame | None = None) -> DataFrame | None:
+    def read(
+        self, spark: SparkSession, through: int | None = None, only: DataFrame | None = None, columns: Sequence[str] | None = None
+    ) -> DataFrame | None:
         """The table as of batch ``through`` (default: the last), or None if there is no such batch.
 
-        ``only`` holds values of some key columns; other keys are left out before any shuffle of whole rows.
+        ``only`` holds values of some key columns; other keys are left out. ``columns`` names
+        the columns to read beside those that tell which row of a key is kept.
         """
         rows = self._numbered(spark, through)
         if rows is None:
             return None
+        if columns is not None:
+            rows = rows.select(*dict.fromkeys([*self.keys, *self.descending, *self.ascending, *columns, NUMBER]))
+        keys = self.keys
         if only is not None:
-            rows = matching(rows, only)
+            # Rows move once, to where they are matched, as that also brings the rows of a key together.
+            # Structs are equal where their fields are, NULLs included.
+            place = F.struct(*only.columns).alias(PLACE)
+            rows, keys = rows.select("*", place).join(only.select(place), PLACE, "left_semi"), (*keys, PLACE)
         if self.newest:
-            return first_per_key(rows, self.keys, descending=(NUMBER,)).drop(NUMBER)
-        return first_per_key(rows.drop(NUMBER), self.keys, self.ascending, self.descending)
+            return first_per_key(rows, keys, descending=(NUMBER,)).drop(NUMBER, PLACE)
+        return first_per_key(rows.drop(NUMBER), keys, self.ascending, self.descending).drop(PLACE)
 
     def rows(self, spark: SparkSession, through: int | None = None) -> DataFrame | None:
         """The stored rows up to batch ``through``, of which several may have one key, or None if there is no such batch."""
