@@ -150,7 +150,8 @@ def default_alerts(stream: DataFrame, tables: LedgerTables, checkpoint: str,
 
     def update(batch: DataFrame, epoch: int) -> None:
         merge_raw_ledger(batch, table, epoch)
-        loans = read_silver(batch.sparkSession, table, epoch, raw_keys(batch, "loan_id"))
+        needed = ("loan_id", "snapshot_date", "loan_amt", "overdue_amt")
+        loans = read_silver(batch.sparkSession, table, epoch, raw_keys(batch, "loan_id"), needed)
         tables.alerts.write(first_alerts(loans), epoch)
 
     writer = stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
